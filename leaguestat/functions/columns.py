@@ -80,7 +80,7 @@ def strip_ws(c: str | Column) -> Column:
 def parse_listing_date(text: str | Column) -> Column:
     """day.month.year text to a date; null when malformed or not a real day."""
     t = col(text)
-    return F.when(t.rlike(LISTING_DATE_PATTERN), F.try_to_date(t, F.lit("d.M.yyyy")))
+    return F.when(t.rlike(LISTING_DATE_PATTERN), F.try_to_date(t, "d.M.yyyy"))
 
 
 def team_name_ok(name: str | Column) -> Column:

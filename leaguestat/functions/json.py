@@ -61,4 +61,4 @@ def as_text(v: Column) -> Column:
 
 
 def field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}")
+    return F.try_variant_get(v, f"$.{name}", "variant")

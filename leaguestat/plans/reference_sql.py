@@ -12,7 +12,7 @@ from functools import lru_cache
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-_REF = re.compile(r"\{([a-z_0-9]+)\}")
+_REF = re.compile(r"\{([a-z][a-z_0-9]*)\}")
 
 
 @lru_cache(maxsize=None)
