@@ -108,7 +108,7 @@ def register_teams(requests: DataFrame, teams: DataFrame, id_base: int) -> tuple
     """(new teams, rejects): every non-null requested name, ids after ``id_base``."""
     accepted = requests.filter(F.col("team_name").isNotNull())
     numbered = with_ordinal(accepted, [F.asc("seq")], "_k")
-    new = numbered.select("seq", (F.lit(id_base) + F.col("_k")).alias("id"), F.col("team_name").alias("name"))
+    new = numbered.select("seq", (F.lit(id_base) + F.col("_k")).cast("bigint").alias("id"), F.col("team_name").alias("name"))
     rejects = requests.filter(F.col("team_name").isNull()).select("seq", "team_name", F.lit("null_name").alias("reason"))
     return new, rejects
 
@@ -127,7 +127,7 @@ def register_players(requests: DataFrame, teams: DataFrame, id_base: int) -> tup
     joined = joined.withColumn("reason", reason)
     accepted = joined.filter(F.col("reason").isNull())
     numbered = with_ordinal(accepted, [F.asc("seq")], "_k")
-    new = numbered.select("seq", (F.lit(id_base) + F.col("_k")).alias("id"), "fio", "player_id", "team_id",
+    new = numbered.select("seq", (F.lit(id_base) + F.col("_k")).cast("bigint").alias("id"), "fio", "player_id", "team_id",
                           F.lit(None).cast("string").alias("tournaments"))
     rejects = joined.filter(F.col("reason").isNotNull()).select("seq", "fio", "player_id", "team_name", "reason")
     return new, rejects
