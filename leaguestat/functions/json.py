@@ -25,11 +25,13 @@ def json_type(v: Column) -> Column:
 
 
 def is_array(v: Column) -> Column:
-    return F.coalesce(json_type(v).startswith("ARRAY"), F.lit(False))
+    """True for a JSON array (a cast, not a walk over the whole document)."""
+    return elements(v).isNotNull()
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(json_type(v).startswith("OBJECT"), F.lit(False))
+    """True for a JSON object."""
+    return entries(v).isNotNull()
 
 
 def is_string(v: Column) -> Column:
@@ -55,6 +57,11 @@ def entries(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>")
 
 
+def typed_elements(v: Column) -> Column:
+    """Array elements as structs (t = JSON type, v = value), typed once each."""
+    return F.transform(elements(v), lambda e: F.struct(json_type(e).alias("t"), e.alias("v")))
+
+
 def as_text(v: Column) -> Column:
     """A string value as itself, anything else as its JSON text."""
     return F.when(is_string(v), F.variant_get(v, "$", "string")).otherwise(F.to_json(v))

@@ -26,15 +26,16 @@ def parse_packet_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     1-based position in the original array.  Bodies that are not JSON
     arrays are rejects with reason 'not_json_array'.
     """
-    v = J.parse("body")
-    parsed = requests.select("request_id", "requested_at", "body", v.alias("_v"))
-    rejects = parsed.filter(~J.is_array(F.col("_v"))).select(
+    parsed = requests.select("request_id", "requested_at", "body", J.elements(J.parse("body")).alias("_items"))
+    rejects = parsed.filter(F.col("_items").isNull()).select(
         "request_id", "requested_at", "body", F.lit("not_json_array").alias("reason"))
-    items = parsed.filter(J.is_array(F.col("_v"))).select(
-        "request_id", F.posexplode(J.elements(F.col("_v"))).alias("_pos", "_item"))
-    item = F.col("_item")
-    packet = (F.when(J.is_string(item), F.variant_get(item, "$", "string"))
-              .when(J.is_number(item), item.cast("string")))
+    typed = F.transform("_items", lambda e: F.struct(J.json_type(e).alias("t"), e.alias("v")))
+    items = parsed.filter(F.col("_items").isNotNull()).select(
+        "request_id", F.posexplode(typed).alias("_pos", "_item"))
+    kind, item = F.col("_item.t"), F.col("_item.v")
+    number = kind.isin(*J.INTEGER_TYPES, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
+    packet = (F.when(kind == "STRING", F.variant_get(item, "$", "string"))
+              .when(number, item.cast("string")))
     items = items.select("request_id", (F.col("_pos") + 1).cast("int").alias("request_pos"), packet.alias("packet"))
     return items.filter(F.col("packet").isNotNull() & (F.col("packet") != "")), rejects
 

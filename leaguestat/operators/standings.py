@@ -172,10 +172,28 @@ def standings_wide(standings: DataFrame, labels: list[str]) -> DataFrame:
     return wide.select("team_name", *[F.col(f"`{c}`").cast(POINTS).alias(c) for c in [SUM_LABEL, SUM_MINUS_LABEL, *labels]])
 
 
-def standings_records(wide: DataFrame) -> DataFrame:
-    """One JSON object per team with every date key; missing cells are null."""
-    record = F.to_json(F.struct(*[F.col(f"`{c}`") for c in wide.columns]), {"ignoreNullFields": "false"})
-    return wide.select("team_name", record.alias("record"))
+def standings_records(standings: DataFrame, labels: list[str]) -> DataFrame:
+    """One JSON object per team with every date key; missing cells are null.
+
+    Each team's cells are gathered into a map (bounded by the number of
+    game dates) and looked up for every date, which avoids a pivot with one
+    column per date.
+    """
+    per_team = standings.groupBy("team_name").agg(
+        F.map_from_entries(F.collect_list(F.struct("label", "value"))).alias("_cells"))
+    cells = F.col("_cells")
+    head = F.to_json(F.struct(
+        F.col("team_name"),
+        F.try_element_at(cells, F.lit(SUM_LABEL)).alias(SUM_LABEL),
+        F.try_element_at(cells, F.lit(SUM_MINUS_LABEL)).alias(SUM_MINUS_LABEL)), {"ignoreNullFields": "false"})
+    if not labels:
+        return per_team.select("team_name", head.alias("record"))
+    dates = F.array(*[F.lit(label) for label in labels])
+    by_date = F.to_json(F.map_from_arrays(dates, F.transform(dates, lambda d: F.try_element_at(cells, d))))
+    record = F.concat(F.expr("substring(_head, 1, length(_head) - 1)"), F.lit(","),
+                      F.expr("substring(_dates, 2)"))
+    return per_team.select("team_name", head.alias("_head"), by_date.alias("_dates")) \
+        .select("team_name", record.alias("record"))
 
 
 def raw_score_matrix(facts: DataFrame) -> DataFrame:

@@ -119,8 +119,9 @@ def standings_wide(spark: SparkSession, folder: str, drop: int = 2) -> DataFrame
 
 def standings_json_export(spark: SparkSession, folder: str, out: str | None = None, drop: int = 2) -> DataFrame:
     """Standings as one JSON object per team, written as JSON lines."""
-    wide = standings_wide(spark, folder, drop)
-    records = standings.standings_records(wide)
+    ladder, facts, points = _points(spark, folder)
+    labels = standings.date_labels(standings.game_dates(facts))
+    records = standings.standings_records(standings.season_standings(points, drop), labels)
     target = f"{out or new_run_dir(spark, 'standings_json')}/records"
     storage.write_json_lines(records, target)
     written = spark.read.text(target)

@@ -148,3 +148,22 @@ def test_positions_are_a_permutation(spark, data_root):
         F.count("*").alias("n"), F.min("pos").alias("lo"), F.max("pos").alias("hi"),
         F.count_distinct("pos").alias("d")).filter("lo != 1 OR hi != n OR d != n")
     assert bad.count() == 0
+
+
+def test_json_export_round_trip(spark, data_root):
+    import json as _json
+    import tempfile as _tempfile
+    folder = f"{data_root}/sf0.01"
+    out = _tempfile.mkdtemp(prefix="run-json-")
+    records = {r.team_name: _json.loads(r.record) for r in S.standings_json_export(spark, folder, out=out).collect()}
+    dates = [r.date_key for r in S.game_dates(spark, folder).collect()]
+    cells = {}
+    for r in S.season_standings(spark, folder).collect():
+        cells.setdefault(r.team_name, {})[r.label] = r.value
+    assert records.keys() == cells.keys()
+    for team, record in records.items():
+        assert set(record) == {"team_name", "_sum_", "_sum_minus_2", *dates}
+        for key in ["_sum_", "_sum_minus_2", *dates]:
+            want = cells[team].get(key)
+            assert (record[key] is None and want is None) or Decimal(str(record[key])) == want
+    assert spark.read.text(f"{out}/records").count() == len(records)
