@@ -101,6 +101,17 @@ def register_players(spark: SparkSession, folder: str, out: str | None = None, b
     return written
 
 
+def team_request_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Team requests that cannot be registered, with the reason."""
+    teams = _teams(spark, folder)
+    return I.register_teams(read_table(spark, folder, "team_requests"), teams, 0)[1]
+
+
+def player_request_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Player requests that cannot be registered, with the reason."""
+    return _player_requests(spark, folder)[1]
+
+
 def refresh_worklist(spark: SparkSession, folder: str, api_base: str = DEFAULT_API_BASE,
                      only_new: bool = False) -> DataFrame:
     """Players whose histories must be fetched: all of them, or only new ones."""
