@@ -18,7 +18,7 @@ from leaguestat.session import shared_dir
 
 
 def team_strength_rating(facts: DataFrame, rounds: int = 20, prior_games: float = 2.0,
-                         tolerance: float = 1e-6) -> DataFrame:
+                         tolerance: float = 1e-4) -> DataFrame:
     """(team_id, team_name, rating, n_games, rounds) fitted to all scored results."""
     shared_dir(facts.sparkSession)
     rows = facts.filter(F.col("team_score").isNotNull()).select(

@@ -131,8 +131,10 @@ def tie_groups(hist: DataFrame, ladder: Ladder) -> DataFrame:
     its competition rank; ``_score`` is the rounded mean of those places'
     ladder points, from the ladder's prefix sums.
     """
-    placed = (hist.filter(F.col("team_score").isNotNull())
-              .groupBy(*GROUP, "team_score").agg(F.sum("n_rows").alias("tie_size")))
+    # The absent (null score) group sorts last, so it is never "ahead" of a
+    # score, and it matches no row in the equality join; keeping it lets the
+    # histogram be computed once and shared by both branches.
+    placed = hist.groupBy(*GROUP, "team_score").agg(F.sum("n_rows").alias("tie_size"))
     # One row per distinct score of a game day: small partitions.
     higher = Window.partitionBy(*GROUP).orderBy(F.desc("team_score")) \
         .rowsBetween(Window.unboundedPreceding, -1)
@@ -182,8 +184,7 @@ def game_scores(facts: DataFrame, ladder: Ladder) -> DataFrame:
 def game_ranks(facts: DataFrame) -> DataFrame:
     """Competition rank (1, 2, 2, 4) of every joined result; absent get -1."""
     hist = score_histogram(facts)
-    placed = (hist.filter(F.col("team_score").isNotNull())
-              .groupBy(*GROUP, "team_score").agg(F.sum("n_rows").alias("tie_size")))
+    placed = hist.groupBy(*GROUP, "team_score").agg(F.sum("n_rows").alias("tie_size"))
     higher = Window.partitionBy(*GROUP).orderBy(F.desc("team_score")) \
         .rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.select(*GROUP, "team_score", (F.coalesce(F.sum("tie_size").over(higher), F.lit(0)) + 1)
@@ -202,8 +203,7 @@ def _positions(facts: DataFrame) -> DataFrame:
     distinct names of one tie group.
     """
     hist = score_histogram(facts)
-    placed = (hist.filter(F.col("team_score").isNotNull())
-              .groupBy(*GROUP, "team_score").agg(F.sum("n_rows").alias("tie_size")))
+    placed = hist.groupBy(*GROUP, "team_score").agg(F.sum("n_rows").alias("tie_size"))
     higher = Window.partitionBy(*GROUP).orderBy(F.desc("team_score")) \
         .rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.select(*GROUP, "team_score", F.coalesce(F.sum("tie_size").over(higher), F.lit(0)).alias("ahead"))
