@@ -34,3 +34,38 @@ def with_ordinal(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     return (local.join(F.broadcast(offsets), "_range")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
             .drop("_range", "_local", "_offset"))
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where null equals null; the right side's keys are dropped."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        part = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = part if cond is None else cond & part
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def running_total(df: DataFrame, group: list[str], order: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over the earlier rows of the same group.
+
+    Rows are range-partitioned on (group, order), so a group holding a large
+    share of the rows is spread over several ranges.  Each range sums its
+    own part, and a small table of per-(range, group) totals gives every
+    part the sum of the same group in the ranges before it.  The ranged rows
+    are checkpointed so both passes see the same split.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(parts, *group, *order)
+              .withColumn("_range", F.spark_partition_id())
+              .checkpoint(eager=True))
+    earlier = Window.partitionBy("_range", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(earlier), F.lit(0)))
+    totals = ranged.groupBy("_range", *group).agg(F.sum(value).alias("_part_total"))
+    # At most one row per range a group touches.
+    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", *group, F.coalesce(F.sum("_part_total").over(before), F.lit(0)).alias("_offset"))
+    joined = null_safe_join(local, offsets, ["_range", *group])
+    return joined.withColumn(name, F.col("_offset") + F.col("_local")).drop("_range", "_local", "_offset")

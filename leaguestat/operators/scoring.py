@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguestat.functions.columns import as_points, mean_points
+from leaguestat.functions.ordering import running_total
 
 GROUP = ["games_date", "game_type"]
 
@@ -199,8 +200,7 @@ def _positions(facts: DataFrame) -> DataFrame:
     """Histogram rows with the first unique place of each (score, name) block.
 
     Places run by score descending, then team name ascending; identical
-    rows take consecutive places.  The name order is a window over the
-    distinct names of one tie group.
+    rows take consecutive places.
     """
     hist = score_histogram(facts)
     placed = hist.groupBy(*GROUP, "team_score").agg(F.sum("n_rows").alias("tie_size"))
@@ -208,11 +208,11 @@ def _positions(facts: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.select(*GROUP, "team_score", F.coalesce(F.sum("tie_size").over(higher), F.lit(0)).alias("ahead"))
     out = _join_groups(hist, placed)
-    by_name = Window.partitionBy(*GROUP, "team_score").orderBy("team_name") \
-        .rowsBetween(Window.unboundedPreceding, -1)
+    # Names of one tie group may be many: a segmented running total spreads
+    # a large tie group over several tasks instead of one window partition.
+    out = running_total(out, [*GROUP, "team_score"], ["team_name"], "n_rows", "_before")
     return out.withColumn("first_pos", F.when(
-        F.col("team_score").isNotNull(),
-        F.col("ahead") + F.coalesce(F.sum("n_rows").over(by_name), F.lit(0)) + 1))
+        F.col("team_score").isNotNull(), F.col("ahead") + F.col("_before") + 1))
 
 
 def game_positions(facts: DataFrame) -> DataFrame:
