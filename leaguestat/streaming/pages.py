@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leaguestat.session import new_run_dir
-from leaguestat.streaming.common import read_batches, run_to_end, table_stream, write_batch
+from leaguestat.streaming.common import batch_folder, read_batches, run_to_end, table_stream, write_batch
+
+URL_BUCKETS = 64
+LOG_SCHEMA = "url string, fetched_at timestamp_ntz, digest string, batch int, bucket int"
 
 
 def judge_fetches(log: DataFrame) -> DataFrame:
@@ -20,15 +23,22 @@ def judge_fetches(log: DataFrame) -> DataFrame:
 def page_change_stream(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
     """Judge arriving fetches against the content log of their url.
 
-    Every batch appends (url, fetched_at, content digest) to the log, then
-    re-judges only the urls it touched over their whole log, so a fetch
+    Every batch appends (url, fetched_at, content digest) to a log bucketed
+    by url hash, then re-judges only the urls it touched over their whole
+    log, reading only their buckets, so a fetch
     arriving late is placed by fetched_at and its successor is re-judged.
     The answer for a url is its judgement from the last batch touching it.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        digests = batch.select("url", "fetched_at", F.sha2("html", 256).alias("digest")).distinct()
-        write_batch(digests, f"{work}/log", batch_id)
-        log = read_batches(spark, f"{work}/log", upto=batch_id)
+        digests = batch.select("url", "fetched_at", F.sha2("html", 256).alias("digest"),
+                               F.pmod(F.xxhash64("url"), F.lit(URL_BUCKETS)).cast("int").alias("bucket")).distinct()
+        digests.write.mode("overwrite").partitionBy("bucket").parquet(batch_folder(f"{work}/log", batch_id))
+        # At most URL_BUCKETS values: only those folders of the log are read.
+        buckets = [r["bucket"] for r in digests.select("bucket").distinct().collect()]
+        if not buckets:
+            return
+        log = (spark.read.schema(LOG_SCHEMA).parquet(f"{work}/log")
+               .filter(F.col("bucket").isin(buckets) & (F.col("batch") <= batch_id)))
         touched = digests.select("url").distinct()
         write_batch(judge_fetches(log.join(touched, "url", "left_semi")), f"{work}/judged", batch_id)
 

@@ -9,9 +9,11 @@ from leaguestat.operators import scoring, standings
 from leaguestat.session import new_run_dir
 from leaguestat.sources import storage
 from leaguestat.sources.tables import load_league_tables
-from leaguestat.streaming.common import read_batches, run_to_end, table_stream, write_batch
+from leaguestat.streaming.common import batch_folder, read_batches, run_to_end, table_stream, write_batch
 
 GROUP_KEY = ["games_date", "game_type"]
+FACTS_SCHEMA = ("game_id bigint, team_id bigint, team_name string, team_score bigint, game_type string, "
+                "batch int, games_date date")
 
 
 def _same_group(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -23,20 +25,25 @@ def standings_stream(spark: SparkSession, teams: DataFrame, games: DataFrame, sc
                      work: str, drop: int = 2, max_files: int | None = None) -> DataFrame:
     """Keep the standings current while results arrive.
 
-    Each batch appends its rows to the result log, re-scores only the game
-    days and types it touched over their whole log (so a late result
-    re-ranks its day), and republishes the standings from the compact
-    points rows, the newest version of every group.
+    Each batch appends its joined rows to a log partitioned by game day,
+    re-scores only the game days and types it touched, reading just those
+    days' partitions (so a late result re-ranks its day), and republishes
+    the standings from the compact points rows, the newest version of
+    every group.
     """
     ladder = scoring.checked_ladder(scores)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{work}/results", batch_id)
-        log = read_batches(spark, f"{work}/results", upto=batch_id).drop("batch")
-        touched = scoring.result_facts(batch, teams, games).select(
-            F.col("games_date").alias("_d"), F.col("game_type").alias("_t")).distinct()
-        facts = _same_group(scoring.result_facts(log, teams, games), touched)
-        write_batch(scoring.points_table(facts, ladder), f"{work}/points", batch_id)
+        arrived = scoring.result_facts(batch, teams, games)
+        arrived.write.mode("overwrite").partitionBy("games_date").parquet(batch_folder(f"{work}/facts", batch_id))
+        # The days a batch touches are bounded by the calendar.
+        days = [r["games_date"] for r in arrived.select("games_date").distinct().collect()]
+        if not days:
+            return
+        log = (spark.read.schema(FACTS_SCHEMA).parquet(f"{work}/facts")
+               .filter(F.col("games_date").isin(days) & (F.col("batch") <= batch_id)).drop("batch"))
+        touched = arrived.select(F.col("games_date").alias("_d"), F.col("game_type").alias("_t")).distinct()
+        write_batch(scoring.points_table(_same_group(log, touched), ladder), f"{work}/points", batch_id)
         points = current_points(spark, work)
         storage.write_snapshot(standings.season_standings(points, drop), f"{work}/standings", str(batch_id))
 
