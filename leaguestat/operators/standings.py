@@ -175,24 +175,26 @@ def standings_wide(standings: DataFrame, labels: list[str]) -> DataFrame:
 def standings_records(standings: DataFrame, labels: list[str]) -> DataFrame:
     """One JSON object per team with every date key; missing cells are null.
 
-    Each team's cells are gathered into a map (bounded by the number of
-    game dates) and looked up for every date, which avoids a pivot with one
-    column per date.
+    Each team's date cells (bounded by the number of game dates) become a
+    map, completed with null entries for the dates the team lacks; the
+    missing dates come from a set difference, so the work per team stays
+    linear in the number of dates.  No pivot with one column per date.
     """
+    is_total = F.col("label").isin(SUM_LABEL, SUM_MINUS_LABEL)
     per_team = standings.groupBy("team_name").agg(
-        F.map_from_entries(F.collect_list(F.struct("label", "value"))).alias("_cells"))
-    cells = F.col("_cells")
-    head = F.to_json(F.struct(
-        F.col("team_name"),
-        F.try_element_at(cells, F.lit(SUM_LABEL)).alias(SUM_LABEL),
-        F.try_element_at(cells, F.lit(SUM_MINUS_LABEL)).alias(SUM_MINUS_LABEL)), {"ignoreNullFields": "false"})
+        F.collect_list(F.when(~is_total, F.struct("label", "value"))).alias("_cells"),
+        F.max(F.when(F.col("label") == SUM_LABEL, F.col("value"))).alias(SUM_LABEL),
+        F.max(F.when(F.col("label") == SUM_MINUS_LABEL, F.col("value"))).alias(SUM_MINUS_LABEL))
+    head = F.to_json(F.struct("team_name", SUM_LABEL, SUM_MINUS_LABEL), {"ignoreNullFields": "false"})
     if not labels:
         return per_team.select("team_name", head.alias("record"))
     dates = F.array(*[F.lit(label) for label in labels])
-    by_date = F.to_json(F.map_from_arrays(dates, F.transform(dates, lambda d: F.try_element_at(cells, d))))
+    missing = F.array_except(dates, F.transform("_cells", lambda c: c["label"]))
+    full = F.map_concat(F.map_from_entries("_cells"),
+                        F.map_from_arrays(missing, F.transform(missing, lambda _: F.lit(None).cast(POINTS))))
     record = F.concat(F.expr("substring(_head, 1, length(_head) - 1)"), F.lit(","),
                       F.expr("substring(_dates, 2)"))
-    return per_team.select("team_name", head.alias("_head"), by_date.alias("_dates")) \
+    return per_team.select("team_name", head.alias("_head"), F.to_json(full).alias("_dates")) \
         .select("team_name", record.alias("record"))
 
 
