@@ -19,24 +19,34 @@ from leaguestat.functions.ordering import with_ordinal
 from leaguestat.operators.quality import resolve_teams
 
 
-def _forms(submissions: DataFrame) -> DataFrame:
-    v = J.parse("payload")
-    return submissions.select("submission_id", "submitted_on", v.alias("_v")) \
-        .withColumn("_is_object", J.is_object(F.col("_v")))
+def parse_submissions(submissions: DataFrame) -> DataFrame:
+    """One row per form: whether the payload is a JSON object, and its entries.
+
+    ``entries`` holds (team_name, score_text, is_string) per member, in
+    payload order; a value that is not a string keeps its JSON text.  The
+    payload is parsed here once; everything downstream reads these columns.
+    """
+    members = J.entries(J.parse("payload"))
+    entries = F.transform(F.map_entries(members), lambda e: F.struct(
+        e["key"].alias("team_name"), J.as_text(e["value"]).alias("score_text"),
+        J.is_string(e["value"]).alias("is_string")))
+    return submissions.select("submission_id", "submitted_on", members.isNotNull().alias("is_object"),
+                              entries.alias("entries"))
+
+
+def entry_rows(parsed: DataFrame) -> DataFrame:
+    """One row per entry of every object payload, with its score read."""
+    rows = parsed.filter("is_object").select("submission_id", "submitted_on", F.explode("entries").alias("_e"))
+    text, is_string = F.col("_e.score_text"), F.col("_e.is_string")
+    score = F.when(is_string & text.rlike(DIGITS_PATTERN), text.try_cast("bigint"))
+    valid = is_string & ((text == "") | score.isNotNull())
+    return rows.select("submission_id", "submitted_on", F.col("_e.team_name").alias("team_name"),
+                       text.alias("score_text"), score.alias("team_score"), valid.alias("valid"))
 
 
 def submission_entries(submissions: DataFrame) -> DataFrame:
     """One row per member of every JSON-object payload, with its score text."""
-    forms = _forms(submissions).filter("_is_object")
-    entries = forms.select("submission_id", "submitted_on",
-                           F.explode(J.entries(F.col("_v"))).alias("team_name", "_value"))
-    value = F.col("_value")
-    text = J.as_text(value)
-    digits = J.is_string(value) & text.rlike(DIGITS_PATTERN)
-    score = F.when(digits, text.try_cast("bigint"))
-    valid = J.is_string(value) & ((text == "") | score.isNotNull())
-    return entries.select("submission_id", "submitted_on", "team_name", text.alias("score_text"),
-                          score.alias("team_score"), valid.alias("valid"), J.is_string(value).alias("_is_string"))
+    return entry_rows(parse_submissions(submissions))
 
 
 def normalize_scores(submissions: DataFrame) -> DataFrame:
@@ -51,7 +61,12 @@ def valid_team_names(submissions: DataFrame) -> DataFrame:
 
 
 def judge_submissions(submissions: DataFrame, teams: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(accepted forms, accepted entries, rejected forms) of a batch of forms.
+    """(accepted forms, accepted entries, rejected forms) of a batch of forms."""
+    return judge_forms(parse_submissions(submissions), teams)
+
+
+def judge_forms(parsed: DataFrame, teams: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(accepted forms, accepted entries, rejected forms) of parsed forms.
 
     Reasons, first that applies: 'bad_payload' (not a JSON object, or a
     value that is not a string), 'unknown_team' (a name passing the name
@@ -59,13 +74,9 @@ def judge_submissions(submissions: DataFrame, teams: DataFrame) -> tuple[DataFra
     ASCII digits).  Names resolve to the largest team id carrying them.
     The per-form verdict is a window over a form's own entries.
     """
-    forms = _forms(submissions)
-    bad_payload = ~F.col("_is_object") | F.exists(
-        F.map_values(J.entries(F.col("_v"))), lambda x: ~J.is_string(x))
-    forms = forms.withColumn("_bad_payload", bad_payload)
-    entries = submission_entries(submissions.join(
-        forms.filter(~F.col("_bad_payload")).select("submission_id"), "submission_id", "left_semi"))
-    entries = entries.filter(team_name_ok("team_name"))
+    bad_payload = ~F.col("is_object") | F.exists("entries", lambda e: ~e["is_string"])
+    forms = parsed.withColumn("_bad_payload", bad_payload)
+    entries = entry_rows(forms.filter(~F.col("_bad_payload"))).filter(team_name_ok("team_name"))
     names = resolve_teams(teams).select(F.col("name").alias("team_name"), F.col("result_team_id").alias("team_id"))
     entries = entries.join(names, "team_name", "left")
     per_form = Window.partitionBy("submission_id")

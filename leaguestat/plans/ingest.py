@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leaguestat.functions.columns import DEFAULT_API_BASE
 from leaguestat.operators import ingest as I
-from leaguestat.session import new_run_dir
+from leaguestat.session import new_run_dir, shared_dir
 from leaguestat.sources import storage
 from leaguestat.sources.storage import new_snapshot_id
 from leaguestat.sources.tables import read_table, split_required
@@ -52,7 +52,10 @@ def ingest_submissions(spark: SparkSession, submissions: DataFrame, teams: DataF
     Writes, in order: the accepted entries, the ``game_result`` rows, the
     ``games`` rows, the rejects.  Returns the accepted entries as written.
     """
-    accepted_forms, entries, rejects = I.judge_submissions(submissions, teams)
+    shared_dir(spark)
+    # Parsed once and checkpointed: four outputs are derived from it.
+    parsed = I.parse_submissions(submissions).checkpoint(eager=True)
+    accepted_forms, entries, rejects = I.judge_forms(parsed, teams)
     games_rows, results = I.new_game_rows(accepted_forms, entries, _max_id(games))
     accepted_path = storage.append_rows(results, f"{out}/accepted", batch_id)
     written = spark.read.parquet(accepted_path)

@@ -21,9 +21,10 @@ def refresh_histories_stream(spark: SparkSession, players: DataFrame, source: st
     never replaces it, and replaying a batch rewrites the same rows.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = S.parse_history_responses(batch)
+        parsed = S.parse_history_responses(batch).persist()
         write_batch(S.history_refresh_failures(parsed, players), f"{work}/failures", batch_id)
         write_batch(S.newest_good_histories(parsed), f"{work}/newest", batch_id)
+        parsed.unpersist()
 
     run_to_end(table_stream(spark, source, "history_responses", max_files), handle, f"{work}/checkpoint")
     return current_histories(spark, players, work)

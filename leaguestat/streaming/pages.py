@@ -32,7 +32,8 @@ def page_change_stream(spark: SparkSession, source: str, work: str, max_files: i
     def handle(batch: DataFrame, batch_id: int) -> None:
         digests = batch.select("url", "fetched_at", F.sha2("html", 256).alias("digest"),
                                F.pmod(F.xxhash64("url"), F.lit(URL_BUCKETS)).cast("int").alias("bucket")).distinct()
-        digests.write.mode("overwrite").partitionBy("bucket").parquet(batch_folder(f"{work}/log", batch_id))
+        digests.repartition("bucket").write.mode("overwrite").partitionBy("bucket") \
+            .parquet(batch_folder(f"{work}/log", batch_id))
         # At most URL_BUCKETS values: only those folders of the log are read.
         buckets = [r["bucket"] for r in digests.select("bucket").distinct().collect()]
         if not buckets:

@@ -35,7 +35,8 @@ def standings_stream(spark: SparkSession, teams: DataFrame, games: DataFrame, sc
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrived = scoring.result_facts(batch, teams, games)
-        arrived.write.mode("overwrite").partitionBy("games_date").parquet(batch_folder(f"{work}/facts", batch_id))
+        arrived.repartition("games_date").write.mode("overwrite").partitionBy("games_date") \
+            .parquet(batch_folder(f"{work}/facts", batch_id))
         # The days a batch touches are bounded by the calendar.
         days = [r["games_date"] for r in arrived.select("games_date").distinct().collect()]
         if not days:
