@@ -37,6 +37,9 @@ DEFAULT_GAME_TYPE = "ЧГК"
 # Public rating API that serves players' tournament histories.
 DEFAULT_API_BASE = "https://api.rating.chgk.net"
 
+# Player and tournament links are site-relative unless a site is given.
+DEFAULT_SITE = ""
+
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -69,3 +69,8 @@ def as_text(v: Column) -> Column:
 
 def field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
+
+
+def record(*cols: str | Column) -> Column:
+    """One JSON object per row from the given columns, keeping null fields."""
+    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})

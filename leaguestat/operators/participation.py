@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaguestat.functions import json as J
-from leaguestat.functions.columns import history_tokens, split_history
+from leaguestat.functions.columns import entity_url, history_tokens, split_history
 
 PLAYER_STRUCT = "array<struct<id:bigint,player_id:string,fio:string>>"
 
@@ -144,6 +144,12 @@ def unassigned_players(players: DataFrame, teams: DataFrame) -> DataFrame:
         .filter(F.col("reason").isNotNull())
 
 
+def roster_records(roster_rows: DataFrame, site: str) -> DataFrame:
+    """Roster rows as JSON objects for the web table, with each player's page link."""
+    link = entity_url(site, "player", "player_id")
+    return roster_rows.select("id", J.record("fio", "player_id", "team_name", link.alias("player_url")).alias("record"))
+
+
 def team_names(teams: DataFrame) -> DataFrame:
     """All teams for pick lists, namesakes kept."""
     return teams.select("id", "name")

@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from leaguestat.functions.columns import DEFAULT_SITE
+from leaguestat.session import new_run_dir
+from leaguestat.sources import storage
 
 from leaguestat.operators import participation as P
 from leaguestat.sources.tables import read_table, split_required
@@ -64,6 +69,16 @@ def roster(spark: SparkSession, folder: str) -> DataFrame:
     return P.roster(_players(spark, folder), _teams(spark, folder))
 
 
+def roster_json_export(spark: SparkSession, folder: str, out: str | None = None,
+                       site: str = DEFAULT_SITE) -> DataFrame:
+    """The roster as one JSON object per player, written as JSON lines."""
+    records = P.roster_records(P.roster(_players(spark, folder), _teams(spark, folder)), site)
+    target = f"{out or new_run_dir(spark, 'roster_json')}/records"
+    storage.write_json_lines(records, target)
+    return spark.read.text(target).select(F.get_json_object("value", "$.player_id").alias("player_id"),
+                                          F.col("value").alias("record"))
+
+
 def unassigned_players(spark: SparkSession, folder: str) -> DataFrame:
     return P.unassigned_players(_players(spark, folder), _teams(spark, folder))
 

@@ -246,3 +246,10 @@ def test_standings_stay_in_the_jvm(spark, data_root):
                S.game_scores(spark, f"{data_root}/sf0.001"), P.packet_check(spark, f"{data_root}/sf0.001")):
         plan = plan_text(df)
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_roster_json_export_keeps_nulls(spark):
+    folder = write_tables(spark, players=PLAYERS, teams=TEAMS)
+    rows = {r.player_id: json.loads(r.record) for r in P.roster_json_export(spark, folder, out=tempfile.mkdtemp()).collect()}
+    assert set(rows) == {"71", "72", "74", "75"}
+    assert rows["71"] == {"fio": "Ann Lee", "player_id": "71", "team_name": "Alpha", "player_url": "/b/player/71/"}
