@@ -117,7 +117,7 @@ def href_id(href: str | Column) -> Column:
 
 def history_api_url(base: str, player_id: str | Column) -> Column:
     """API path that returns a player's tournament history."""
-    return F.concat(F.lit(base.rstrip("/")), F.lit("/players/"), col(player_id), F.lit("/tournaments"))
+    return F.concat(F.lit(base), F.lit("/players/"), col(player_id), F.lit("/tournaments"))
 
 
 def entity_url(base: str, kind: str, entity_id: str | Column) -> Column:
