@@ -69,3 +69,31 @@ def running_total(df: DataFrame, group: list[str], order: list[str], value: str,
     offsets = totals.select("_range", *group, F.coalesce(F.sum("_part_total").over(before), F.lit(0)).alias("_offset"))
     joined = null_safe_join(local, offsets, ["_range", *group])
     return joined.withColumn(name, F.col("_offset") + F.col("_local")).drop("_range", "_local", "_offset")
+
+
+def previous_value(df: DataFrame, group: list[str], order: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name`` = ``value`` of the previous row of the same group in order.
+
+    Like ``running_total``, rows are range-partitioned on (group, order)
+    so one large group spans several ranges; a range's first row of a
+    group takes the last value of that group in the nearest earlier range,
+    from a small table with one row per (range, group).
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(parts, *group, *order)
+              .withColumn("_range", F.spark_partition_id())
+              .checkpoint(eager=True))
+    local_order = Window.partitionBy("_range", *group).orderBy(*order)
+    local = ranged.withColumn("_local_prev", F.lag(value).over(local_order)) \
+        .withColumn("_first", F.row_number().over(local_order) == 1)
+    last_key = F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))
+    segments = ranged.groupBy("_range", *group).agg(F.max(last_key).alias("_last"))
+    # At most one row per range a group touches.
+    carried = segments.select(
+        "_range", *group,
+        F.lag(F.col("_last._v")).over(Window.partitionBy(*group).orderBy("_range")).alias("_carried"))
+    joined = null_safe_join(local, carried, ["_range", *group], "left")
+    filled = F.when(F.col("_first"), F.col("_carried")).otherwise(F.col("_local_prev"))
+    return joined.withColumn(name, filled).drop("_range", "_local_prev", "_first", "_carried")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leaguestat.operators import harvest
 from leaguestat.session import new_run_dir
 from leaguestat.streaming.common import batch_folder, read_batches, run_to_end, table_stream, write_batch
 
@@ -14,10 +15,8 @@ LOG_SCHEMA = "url string, fetched_at timestamp_ntz, digest string, batch int, bu
 
 def judge_fetches(log: DataFrame) -> DataFrame:
     """'new' / 'changed' for (url, fetched_at, digest) rows, by fetched_at order."""
-    fetches = log.select("url", "fetched_at", "digest").distinct()
-    prev = F.lag("digest").over(Window.partitionBy("url").orderBy("fetched_at", "digest"))
-    kind = F.when(prev.isNull(), "new").when(prev != F.col("digest"), "changed")
-    return fetches.select("url", "fetched_at", kind.alias("kind")).filter(F.col("kind").isNotNull())
+    fetches = log.select("url", "fetched_at", F.col("digest").alias("_digest")).distinct()
+    return harvest.judge_fetches(fetches)
 
 
 def page_change_stream(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:

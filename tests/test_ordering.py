@@ -34,3 +34,15 @@ def test_ordinal_is_a_permutation_in_order(spark):
     ordered = sorted(out, key=lambda r: r.place)
     assert [r.place for r in ordered] == list(range(1, 3001))
     assert [(r.a, r.b) for r in ordered] == sorted(((r.a, r.b) for r in out), key=lambda x: (-x[0], x[1]))
+
+
+def test_previous_value_matches_brute_force(spark):
+    from leaguestat.functions.ordering import previous_value
+    data = [("hot", t, f"d{t % 7}") for t in range(3000)] + [("cold", 5, "x"), ("cold", 9, "y"), (None, 1, "z")]
+    df = spark.createDataFrame(data, "g string, t int, v string")
+    got = {(r.g, r.t): r.prev for r in previous_value(df, ["g"], ["t"], "v", "prev").collect()}
+    expected, last = {}, {}
+    for g, t, v in sorted(data, key=lambda x: (x[0] is not None, x[0] or "", x[1])):
+        expected[(g, t)] = last.get(g)
+        last[g] = v
+    assert got == expected
