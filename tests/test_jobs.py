@@ -10,7 +10,6 @@ import json
 import tempfile
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from leaguestat.operators import rating as R
