@@ -29,19 +29,23 @@ def _max_id(df: DataFrame) -> int:
 
 
 def normalize_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every submitted score text as an integer, null for absent, or flagged invalid."""
     return I.normalize_scores(read_table(spark, folder, "result_submissions"))
 
 
 def valid_team_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Submitted team names flagged by the form's character rule."""
     return I.valid_team_names(read_table(spark, folder, "result_submissions"))
 
 
 def submission_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Result forms that cannot be stored, with the first reason that applies."""
     subs = read_table(spark, folder, "result_submissions")
     return I.judge_submissions(subs, _teams(spark, folder))[2]
 
 
 def resolve_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """The team id each name resolves to: largest for results, smallest for players."""
     return I.resolve_teams(_teams(spark, folder))
 
 

@@ -15,13 +15,16 @@ def _facts(spark, folder):
 
 
 def team_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Team ids grouped when linked by an identical name or a shared rating id."""
     t = load_league_tables(spark, folder)
     return identity.team_identity_groups(t["teams"], t["players"])
 
 
 def team_strength_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Team strength fitted to raw answer counts across all games."""
     return rating.team_strength_rating(_facts(spark, folder))
 
 
 def absence_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted absences of registered teams on held-out game days."""
     return absence.absence_prediction(_facts(spark, folder))

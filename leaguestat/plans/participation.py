@@ -26,46 +26,57 @@ def _items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_packets(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested packet ids in request order, empty items dropped and numbers as text."""
     return _items(spark, folder)
 
 
 def packet_request_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Packet-check requests whose body is not a JSON array."""
     return P.parse_packet_requests(read_table(spark, folder, "packet_requests"))[1]
 
 
 def packet_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player whose history holds a requested packet, once per packet and player."""
     return P.packet_matches(_items(spark, folder), _players(spark, folder))
 
 
 def packet_check(spark: SparkSession, folder: str) -> DataFrame:
+    """For each requested packet, in request order, the players who already played it."""
     return P.packet_check(_items(spark, folder), _players(spark, folder))
 
 
 def packet_team_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """For each requested packet, the teams with a player who already played it."""
     return P.packet_team_conflicts(_items(spark, folder), _players(spark, folder), _teams(spark, folder))
 
 
 def player_histories(spark: SparkSession, folder: str, ids=None) -> DataFrame:
+    """Every player's tournament history as an ordered list, optionally for chosen rating ids."""
     return P.player_histories(_players(spark, folder), ids)
 
 
 def player_tournament_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (player, tournament) pairs with the first position and repeat count."""
     return P.player_tournament_pairs(_players(spark, folder))
 
 
 def player_tournament_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens and distinct tournaments in each player's history."""
     return P.player_tournament_counts(_players(spark, folder))
 
 
 def tournament_players(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tournament found in any history: distinct players and rating ids."""
     return P.tournament_players(_players(spark, folder))
 
 
 def approx_tournament_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct players per tournament from mergeable sketches."""
     return P.approx_tournament_reach(_players(spark, folder))
 
 
 def roster(spark: SparkSession, folder: str) -> DataFrame:
+    """Players with their team's name; players without a known team are left out."""
     return P.roster(_players(spark, folder), _teams(spark, folder))
 
 
@@ -80,8 +91,10 @@ def roster_json_export(spark: SparkSession, folder: str, out: str | None = None,
 
 
 def unassigned_players(spark: SparkSession, folder: str) -> DataFrame:
+    """Players the roster leaves out, and why."""
     return P.unassigned_players(_players(spark, folder), _teams(spark, folder))
 
 
 def team_names(spark: SparkSession, folder: str) -> DataFrame:
+    """All teams for pick lists, namesakes kept."""
     return P.team_names(_teams(spark, folder))

@@ -15,28 +15,34 @@ def load_league_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Results the standings drop because their team or game is unknown."""
     t = tables.load_league_tables(spark, folder)
     return Q.orphan_results(t["game_result"], t["teams"], t["games"])
 
 
 def duplicate_team_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Names carried by several team ids, which the standings merge."""
     return Q.duplicate_team_names(tables.load_league_tables(spark, folder)["teams"])
 
 
 def empty_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Games without any result rows."""
     t = tables.load_league_tables(spark, folder)
     return Q.empty_games(t["games"], t["game_result"])
 
 
 def team_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team: games scored, absences, first and last game date."""
     t = tables.load_league_tables(spark, folder)
     return Q.team_attendance(result_facts(t["game_result"], t["teams"], t["games"]))
 
 
 def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of raw scores per game day and type."""
     t = tables.load_league_tables(spark, folder)
     return Q.approx_score_quantiles(result_facts(t["game_result"], t["teams"], t["games"]))
 
 
 def resolve_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """The team id each name resolves to: largest for results, smallest for players."""
     return Q.resolve_teams(tables.load_league_tables(spark, folder)["teams"])

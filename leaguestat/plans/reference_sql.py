@@ -23,4 +23,5 @@ def reference_sql(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of the queries that have reference SQL."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))

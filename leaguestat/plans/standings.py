@@ -24,76 +24,94 @@ def _points(spark: SparkSession, folder: str):
 
 
 def result_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored results with their team name and game date; unknown teams or games drop out."""
     return _inputs(spark, folder)[1]
 
 
 def validate_ladder(spark: SparkSession, folder: str) -> DataFrame:
+    """Problems of the points ladder, one row per row and problem; empty means valid."""
     return scoring.ladder_problems(load_league_tables(spark, folder)["scores"])
 
 
 def game_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Unique finishing place of every result within its game day and type; absent teams get -1."""
     return scoring.game_positions(_inputs(spark, folder)[1])
 
 
 def game_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Competition rank (1, 2, 2, 4) of every result within its game day and type; absent teams get -1."""
     return scoring.game_ranks(_inputs(spark, folder)[1])
 
 
 def ladder_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Ladder points each placed result would earn alone at its unique place, before tie sharing."""
     tables, facts = _inputs(spark, folder)
     return scoring.ladder_points(facts, scoring.checked_ladder(tables["scores"]))
 
 
 def game_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """League points of every stored result, tied teams sharing the mean of their places' points."""
     ladder, _, points = _points(spark, folder)
     return standings.explode_rows(points, "team_name", "games_date", "team_score", "game_type", "_score")
 
 
 def games_counted(spark: SparkSession, folder: str) -> DataFrame:
+    """Result rows per team name and game type, absences and repeats included."""
     return standings.games_counted(_points(spark, folder)[2])
 
 
 def result_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's results numbered best to worst within each game type."""
     return standings.result_order(_points(spark, folder)[2])
 
 
 def season_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Season points per team name and game type."""
     return standings.season_totals(_points(spark, folder)[2])
 
 
 def drop_worst_totals(spark: SparkSession, folder: str, drop: int = 2) -> DataFrame:
+    """Season points per team name and game type without the team's two lowest results."""
     return standings.drop_worst_totals(_points(spark, folder)[2], drop)
 
 
 def standings_long(spark: SparkSession, folder: str, drop: int = 2) -> DataFrame:
+    """Detail rows and per-type totals in one relation, the input of the standings pivot."""
     return standings.standings_long(_points(spark, folder)[2], drop)
 
 
 def game_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Game dates that have results, ascending, with their ISO key and position."""
     return standings.game_dates(_inputs(spark, folder)[1])
 
 
 def standings_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The standings columns in display order with their titles."""
     return standings.standings_columns(standings.game_dates(_inputs(spark, folder)[1]))
 
 
 def leaderboard(spark: SparkSession, folder: str, drop: int = 2) -> DataFrame:
+    """Teams ranked by the total without their two worst games, highest first."""
     return standings.leaderboard(_points(spark, folder)[2], drop)
 
 
 def standings_by_name(spark: SparkSession, folder: str, drop: int = 2) -> DataFrame:
+    """Team totals listed in team-name order, as the data endpoint returns them."""
     return standings.standings_by_name(_points(spark, folder)[2], drop)
 
 
 def raw_score_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Team by date sums of raw answer counts with a season total, in long form."""
     return standings.raw_score_matrix(_inputs(spark, folder)[1])
 
 
 def standings_progression(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's running season total and game count after each of its game days."""
     return standings.standings_progression(_points(spark, folder)[2])
 
 
 def game_payouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per game day and type: teams placed and absent, points paid and what the ladder pays."""
     ladder, _, points = _points(spark, folder)
     return standings.game_payouts(points, ladder)
 

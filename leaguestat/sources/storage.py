@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 
 def new_snapshot_id() -> str:
+    """A sortable, unique snapshot name (UTC time plus a random suffix)."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def snapshot_path(table_root: str, snapshot_id: str) -> str:
+    """Folder of one snapshot below a table's root."""
     return f"{table_root.rstrip('/')}/snapshot={snapshot_id}"
 
 
@@ -61,6 +63,7 @@ def latest_snapshot(spark: SparkSession, table_root: str) -> str | None:
 
 
 def read_latest(spark: SparkSession, table_root: str, schema=None) -> DataFrame | None:
+    """The newest published snapshot of a table, or None when there is none."""
     path = latest_snapshot(spark, table_root)
     if path is None:
         return None

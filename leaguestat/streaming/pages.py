@@ -47,6 +47,7 @@ def page_change_stream(spark: SparkSession, source: str, work: str, max_files: i
 
 
 def current_changes(spark: SparkSession, work: str) -> DataFrame:
+    """New and changed fetches as judged by the last batch touching each url."""
     judged = read_batches(spark, f"{work}/judged")
     if judged is None:
         return spark.createDataFrame([], "url string, fetched_at timestamp_ntz, kind string")
@@ -55,4 +56,5 @@ def current_changes(spark: SparkSession, work: str) -> DataFrame:
 
 
 def run(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """The stream over the stored page fetches of a folder of tables."""
     return page_change_stream(spark, folder, work or new_run_dir(spark, "page_stream"))

@@ -66,6 +66,7 @@ def current_points(spark: SparkSession, work: str) -> DataFrame:
 
 
 def run(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """The stream over the stored results of a folder of tables; league tables fixed."""
     t = load_league_tables(spark, folder)
     return standings_stream(spark, t["teams"], t["games"], t["scores"], folder,
                             work or new_run_dir(spark, "standings_stream"))

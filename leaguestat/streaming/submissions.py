@@ -37,6 +37,7 @@ def submission_ingest_stream(spark: SparkSession, teams: DataFrame, games: DataF
 
 
 def run(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """The stream over the stored result forms of a folder of tables."""
     teams = split_required(read_table(spark, folder, "teams"), "teams")[0]
     games = split_required(read_table(spark, folder, "games"), "games")[0]
     return submission_ingest_stream(spark, teams, games, folder, work or new_run_dir(spark, "submission_stream"))
