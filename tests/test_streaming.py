@@ -23,9 +23,9 @@ def land(df, order_col, pieces=3):
     return folder
 
 
-@pytest.fixture(scope="module")
-def folder(data_root):
-    return f"{data_root}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return f"{data_root}/{request.param}"
 
 
 def test_history_stream_equals_batch(spark, folder):
