@@ -40,9 +40,15 @@ def packet_matches(spark: SparkSession, folder: str) -> DataFrame:
     return P.packet_matches(_items(spark, folder), _players(spark, folder))
 
 
-def packet_check(spark: SparkSession, folder: str) -> DataFrame:
-    """For each requested packet, in request order, the players who already played it."""
-    return P.packet_check(_items(spark, folder), _players(spark, folder))
+def packet_check(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """For each requested packet, in request order, the players who already played it.
+
+    Requests whose body is not a JSON array are written, with the reason,
+    to a quarantine folder below ``out`` (a fresh folder by default).
+    """
+    items, rejects = P.parse_packet_requests(read_table(spark, folder, "packet_requests"))
+    rejects.write.mode("overwrite").parquet(f"{out or new_run_dir(spark, 'packet_check')}/rejects")
+    return P.packet_check(items, _players(spark, folder))
 
 
 def packet_team_conflicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leaguestat.operators import quality as Q
 from leaguestat.operators.scoring import result_facts
+from leaguestat.session import new_run_dir
 from leaguestat.sources import tables
 
 
-def load_league_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows read and rows quarantined per league table."""
+def load_league_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rows read and rows quarantined per league table.
+
+    Rows breaking a declared NOT NULL column are written, unchanged, to a
+    quarantine folder per table below ``out`` (a fresh folder by default).
+    """
+    target = out or new_run_dir(spark, "load_tables")
+    for name in tables.LEAGUE_TABLES:
+        bad = tables.split_required(tables.read_table(spark, folder, name), name)[1]
+        bad.write.mode("overwrite").parquet(f"{target}/quarantine/{name}")
     return tables.load_report(spark, folder)
 
 

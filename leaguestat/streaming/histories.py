@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leaguestat.operators import sync as S
 from leaguestat.session import new_run_dir
+from leaguestat.sources import storage
 from leaguestat.sources.tables import read_table, split_required
 from leaguestat.streaming.common import read_batches, run_to_end, table_stream, write_batch
 
@@ -15,8 +16,8 @@ def refresh_histories_stream(spark: SparkSession, players: DataFrame, source: st
                              max_files: int | None = None) -> DataFrame:
     """Apply responses as they arrive; return the refreshed players.
 
-    Every batch writes its failures and, per player_id, its newest good
-    (fetched_at, text).  The newest applied response of a player is the max
+    Every batch writes its failures, per player_id its newest good
+    (fetched_at, text), and the players snapshot as of that batch.  The newest applied response of a player is the max
     over all batches, so a late response older than one already applied
     never replaces it, and replaying a batch rewrites the same rows.
     """
@@ -25,14 +26,17 @@ def refresh_histories_stream(spark: SparkSession, players: DataFrame, source: st
         write_batch(S.history_refresh_failures(parsed, players), f"{work}/failures", batch_id)
         write_batch(S.newest_good_histories(parsed), f"{work}/newest", batch_id)
         parsed.unpersist()
+        # The players snapshot after this batch, named by the batch: a replay rewrites it.
+        storage.write_snapshot(current_histories(spark, players, work, upto=batch_id), f"{work}/players",
+                               snapshot_id=f"{batch_id:012d}")
 
     run_to_end(table_stream(spark, source, "history_responses", max_files), handle, f"{work}/checkpoint")
     return current_histories(spark, players, work)
 
 
-def current_histories(spark: SparkSession, players: DataFrame, work: str) -> DataFrame:
+def current_histories(spark: SparkSession, players: DataFrame, work: str, upto: int | None = None) -> DataFrame:
     """Players with every response applied so far; ``changed`` against ``players``."""
-    newest = read_batches(spark, f"{work}/newest")
+    newest = read_batches(spark, f"{work}/newest", upto=upto)
     if newest is None:
         newest = spark.createDataFrame([], "player_id string, fetched_at timestamp_ntz, new_text string")
     best = newest.groupBy("player_id").agg(F.max(F.struct("fetched_at", "new_text")).alias("_b")) \
