@@ -225,11 +225,15 @@ def game_payouts(points: DataFrame, ladder: Ladder) -> DataFrame:
     paid differs from it only by rounding, at most half a hundredth per tie
     group.
     """
-    per_group = points.groupBy("games_date", "game_type").agg(
-        F.sum(F.when(F.col("team_score").isNotNull(), F.col("n_rows")).otherwise(0)).cast("bigint").alias("placed"),
-        F.sum(F.when(F.col("team_score").isNull(), F.col("n_rows")).otherwise(0)).cast("bigint").alias("absent"),
-        as_points(F.sum(_weighted())).alias("paid"),
-        F.count_distinct("team_score").cast("bigint").alias("tie_groups"))
+    # Two plain aggregation levels (per score, then per game day) count the
+    # distinct scores without the row duplication of a distinct aggregate.
+    per_score = points.groupBy("games_date", "game_type", "team_score").agg(
+        F.sum("n_rows").alias("_rows"), F.sum(_weighted()).alias("_paid"))
+    per_group = per_score.groupBy("games_date", "game_type").agg(
+        F.sum(F.when(F.col("team_score").isNotNull(), F.col("_rows")).otherwise(0)).cast("bigint").alias("placed"),
+        F.sum(F.when(F.col("team_score").isNull(), F.col("_rows")).otherwise(0)).cast("bigint").alias("absent"),
+        as_points(F.sum("_paid")).alias("paid"),
+        F.count("team_score").cast("bigint").alias("tie_groups"))
     joined = ladder.at(per_group, F.col("placed"), "lp")
     return joined.select("games_date", "game_type", "placed", "absent", "paid",
                          F.col("lp_cum").cast("bigint").alias("ladder_paid"), "tie_groups")
