@@ -16,12 +16,12 @@ _REF = re.compile(r"\{([a-z][a-z_0-9]*)\}")
 
 
 @lru_cache(maxsize=None)
-def reference_sql(name: str) -> str:
-    """The SQL of query ``name`` with its CTE references expanded."""
+def expected_sql(name: str) -> str:
+    """The SQL of query ``name`` with the queries it uses inlined."""
     text = (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8").strip().rstrip(";")
-    return _REF.sub(lambda m: reference_sql(m.group(1)), text)
+    return _REF.sub(lambda m: expected_sql(m.group(1)), text)
 
 
 def available() -> list[str]:
-    """Names of the queries that have reference SQL."""
+    """Names of the queries that have expected SQL."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))

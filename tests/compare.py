@@ -63,4 +63,4 @@ def assert_same(actual, expected, label=""):
     only_e = [r for r in expected if r not in a][:5]
     raise AssertionError(
         f"{label}: {len(actual)} rows vs {len(expected)} expected\n"
-        f"only in spark: {only_a}\nonly in reference: {only_e}")
+        f"only in spark: {only_a}\nonly in expected: {only_e}")
