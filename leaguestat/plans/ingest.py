@@ -71,7 +71,7 @@ def ingest_submissions(spark: SparkSession, submissions: DataFrame, teams: DataF
 
 def ingest_result_submissions(spark: SparkSession, folder: str, out: str | None = None,
                               batch_id: str | None = None) -> DataFrame:
-    """Whole result-entry job over the stored submissions."""
+    """Validate stored score forms whole; one new game and its results per good form."""
     target = out or new_run_dir(spark, "result_entry")
     return ingest_submissions(spark, read_table(spark, folder, "result_submissions"), _teams(spark, folder),
                               split_required(read_table(spark, folder, "games"), "games")[0],
