@@ -167,3 +167,13 @@ def test_json_export_round_trip(spark, data_root):
             want = cells[team].get(key)
             assert (record[key] is None and want is None) or Decimal(str(record[key])) == want
     assert spark.read.text(f"{out}/records").count() == len(records)
+
+
+def test_empty_ladder_pays_nothing(spark):
+    got = points_of(spark, [(1, 1, 5), (1, 2, 3), (1, 3, None)], ladder=[])
+    assert [p for _, _, p in got] == [D(0), D(0), D(0)]
+
+
+def test_short_ladder_pays_only_its_places(spark):
+    got = points_of(spark, [(1, t, 10 - t) for t in range(1, 6)], ladder=[(1, 9), (3, 4)])
+    assert [p for _, _, p in got] == [D(9), D(0), D(4), D(0), D(0)]
