@@ -166,10 +166,13 @@ def date_labels(dates: DataFrame) -> list[str]:
 
 
 def standings_wide(standings: DataFrame, labels: list[str]) -> DataFrame:
-    """One row per team: totals, then one column per game date."""
-    wide = standings.groupBy("team_name").pivot("label", [SUM_LABEL, SUM_MINUS_LABEL, *labels]) \
+    """One row per team: totals, then one column per game date.
+
+    The pivot is given its labels, so Spark does not scan for them, and the
+    values keep their DECIMAL(18,2) type.
+    """
+    return standings.groupBy("team_name").pivot("label", [SUM_LABEL, SUM_MINUS_LABEL, *labels]) \
         .agg(F.first("value"))
-    return wide.select("team_name", *[F.col(f"`{c}`").cast(POINTS).alias(c) for c in [SUM_LABEL, SUM_MINUS_LABEL, *labels]])
 
 
 def standings_records(standings: DataFrame, labels: list[str]) -> DataFrame:
