@@ -30,13 +30,15 @@ def team_strength_rating(facts: DataFrame, rounds: int = 20, prior_games: float
         effects = with_r.groupBy("game_id").agg(F.avg(F.col("y") - F.col("rating")).alias("effect"))
         resid = rows.join(effects, "game_id").groupBy("team_id").agg(
             F.sum(F.col("y") - F.col("effect")).alias("_s"), F.count(F.lit(1)).alias("_n"))
-        raw = resid.select("team_id", (F.col("_s") / (F.col("_n") + F.lit(prior_games))).alias("rating"))
-        mean = raw.agg(F.avg("rating")).first()[0] or 0.0
-        new = raw.select("team_id", (F.col("rating") - F.lit(mean)).alias("rating")).checkpoint(eager=True)
-        shift = new.join(ratings.withColumnRenamed("rating", "old"), "team_id") \
-            .agg(F.max(F.abs(F.col("rating") - F.col("old")))).first()[0]
-        ratings = new
-        if shift is not None and shift < tolerance:
+        raw = resid.select("team_id", (F.col("_s") / (F.col("_n") + F.lit(prior_games))).alias("raw")) \
+            .checkpoint(eager=True)
+        # One small aggregate gives the centring shift and the largest change.
+        step = raw.join(ratings, "team_id").select("raw", (F.col("raw") - F.col("rating")).alias("d"))
+        stats = step.agg(F.avg("raw").alias("mean"), F.max("d").alias("hi"), F.min("d").alias("lo")).first()
+        mean = stats["mean"] or 0.0
+        ratings = raw.select("team_id", (F.col("raw") - F.lit(mean)).alias("rating"))
+        shift = max(abs((stats["hi"] or 0.0) - mean), abs((stats["lo"] or 0.0) - mean))
+        if shift < tolerance:
             break
     counts = rows.groupBy("team_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_games"))
     names = facts.select("team_id", "team_name").distinct()
