@@ -145,6 +145,7 @@ def tie_groups(hist: DataFrame, ladder: Ladder) -> DataFrame:
     return placed.select(
         *GROUP, "team_score", "tie_size", "ahead",
         (F.col("ahead") + 1).cast("int").alias("pos2"),
+        (F.col("hi_cum") - F.col("lo_cum")).alias("places_points"),
         mean_points(F.col("hi_cum") - F.col("lo_cum"), F.col("tie_size")).alias("_score"))
 
 

@@ -78,6 +78,18 @@ def ingest_result_submissions(spark: SparkSession, folder: str, out: str | None
                               target, batch_id or new_snapshot_id())
 
 
+def append_games(spark: SparkSession, folder: str, out: str | None = None, batch_id: str | None = None) -> DataFrame:
+    """One new game per accepted form, dated the day before its submission, appended.
+
+    Only the games rows of result entry: ids continue the stored games.
+    """
+    games = split_required(read_table(spark, folder, "games"), "games")[0]
+    forms, entries, _ = I.judge_submissions(read_table(spark, folder, "result_submissions"), _teams(spark, folder))
+    rows = I.new_game_rows(forms, entries, _max_id(games))[0]
+    path = storage.append_rows(rows, f"{out or new_run_dir(spark, 'append_games')}/games", batch_id or new_snapshot_id())
+    return spark.read.parquet(path)
+
+
 def register_teams(spark: SparkSession, folder: str, out: str | None = None, batch_id: str | None = None) -> DataFrame:
     """Append requested teams with fresh ids; write rejects with the reason."""
     teams = _teams(spark, folder)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leaguestat.operators import quality as Q
 from leaguestat.operators.scoring import result_facts
 from leaguestat.session import new_run_dir
+from leaguestat.sources import storage
 from leaguestat.sources import tables
 
 
@@ -23,6 +25,24 @@ def load_league_tables(spark: SparkSession, folder: str, out: str | None = None)
     return tables.load_report(spark, folder)
 
 
+def replace_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write each typed league table as a new snapshot that replaces its contents.
+
+    Rows breaking a NOT NULL column are left out; the result counts the rows
+    of every new snapshot, read back.
+    """
+    target = out or new_run_dir(spark, "replace_tables")
+    counts = []
+    for name, df in tables.load_league_tables(spark, folder).items():
+        path = storage.write_snapshot(df, f"{target}/{name}")
+        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_written"))
+                      .select(F.lit(name).alias("table_name"), "rows_written"))
+    out_df = counts[0]
+    for c in counts[1:]:
+        out_df = out_df.unionByName(c)
+    return out_df
+
+
 def orphan_results(spark: SparkSession, folder: str) -> DataFrame:
     """Results the standings drop because their team or game is unknown."""
     t = tables.load_league_tables(spark, folder)

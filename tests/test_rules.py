@@ -177,3 +177,23 @@ def test_empty_ladder_pays_nothing(spark):
 def test_short_ladder_pays_only_its_places(spark):
     got = points_of(spark, [(1, t, 10 - t) for t in range(1, 6)], ladder=[(1, 9), (3, 4)])
     assert [p for _, _, p in got] == [D(9), D(0), D(4), D(0), D(0)]
+
+
+def test_round_points_per_tie_group(spark):
+    from leaguestat.plans import columns
+    folder = league(spark, seed_results())
+    rows = {(str(r.games_date), r.team_score): (r.tie_size, r.places_points, r._score)
+            for r in columns.round_points(spark, folder).collect()}
+    assert rows[("2024-04-18", 19)] == (3, 22, D(7.33))
+    assert rows[("2024-04-04", 18)] == (2, 5, D(2.5))
+
+
+def test_default_game_date_and_urls(spark):
+    import json as _json
+    from leaguestat.plans import columns
+    from tests.tables import write_tables
+    folder = write_tables(spark, result_submissions=[(1, dt.date(2025, 3, 1), _json.dumps({}))],
+                          players=[(1, "Made Up", "7", None, None)])
+    assert [r.game_date for r in columns.default_game_date(spark, folder).collect()] == [dt.date(2025, 2, 28)]
+    urls = columns.entity_urls(spark, folder, api_base="https://api.example.test").collect()
+    assert [(r.page_url, r.api_url) for r in urls] == [("/b/player/7/", "https://api.example.test/players/7/tournaments")]
