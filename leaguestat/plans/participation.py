@@ -14,7 +14,7 @@ from leaguestat.sources.tables import read_table, split_required
 
 
 def _players(spark: SparkSession, folder: str) -> DataFrame:
-    return split_required(read_table(spark, folder, "players"), "players")[0]
+    return read_table(spark, folder, "players")
 
 
 def _teams(spark: SparkSession, folder: str) -> DataFrame:

@@ -252,3 +252,13 @@ def test_roster_json_export_keeps_nulls(spark):
     rows = {r.player_id: json.loads(r.record) for r in P.roster_json_export(spark, folder, out=tempfile.mkdtemp()).collect()}
     assert set(rows) == {"71", "72", "74", "75"}
     assert rows["71"] == {"fio": "Ann Lee", "player_id": "71", "team_name": "Alpha", "player_url": "/b/player/71/"}
+
+
+def test_chosen_ids_filter_reaches_the_scan(spark, data_root):
+    df = P.player_histories(spark, f"{data_root}/sf0.01", ids=["100001", "100002"])
+    plan = plan_text(df)
+    assert "PushedFilters" in plan and "In(player_id" in plan
+    scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
+    assert "ReadSchema: struct<id:bigint,fio:string,player_id:string,team_id:bigint,tournaments:string>" in scan
+    counts = plan_text(P.player_tournament_counts(spark, f"{data_root}/sf0.01"))
+    assert "fio" not in [line for line in counts.split("\n") if "FileScan parquet" in line][0].split("ReadSchema")[1]
