@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leaguestat.operators import sync as S
 from leaguestat.session import new_run_dir
 from leaguestat.sources import storage
-from leaguestat.sources.tables import read_table, split_required
+from leaguestat.sources.tables import read_table
 from leaguestat.streaming.common import read_batches, run_to_end, table_stream, write_batch
 
 
@@ -46,5 +46,5 @@ def current_histories(spark: SparkSession, players: DataFrame, work: str, upto:
 
 def run(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """The stream over the stored responses of a folder of tables."""
-    players = split_required(read_table(spark, folder, "players"), "players")[0]
+    players = read_table(spark, folder, "players")
     return refresh_histories_stream(spark, players, folder, work or new_run_dir(spark, "history_stream"))
