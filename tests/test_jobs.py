@@ -262,3 +262,20 @@ def test_chosen_ids_filter_reaches_the_scan(spark, data_root):
     assert "ReadSchema: struct<id:bigint,fio:string,player_id:string,team_id:bigint,tournaments:string>" in scan
     counts = plan_text(P.player_tournament_counts(spark, f"{data_root}/sf0.01"))
     assert "fio" not in [line for line in counts.split("\n") if "FileScan parquet" in line][0].split("ReadSchema")[1]
+
+
+def test_append_games_matches_result_entry(spark):
+    payloads = [json.dumps({"Alpha": "18", "Beta": ""}), json.dumps({"Alpha": "x1"}), json.dumps({})]
+    folder = submission_folder(spark, payloads)
+    rows = sorted((r.id, r.date) for r in I.append_games(spark, folder, out=tempfile.mkdtemp(prefix="run-")).collect())
+    assert rows == [(101, dt.date(2025, 3, 7)), (103, dt.date(2025, 3, 7))]
+
+
+def test_replace_tables_writes_published_snapshots(spark):
+    from leaguestat.plans import quality
+    from leaguestat.sources import storage
+    folder = write_tables(spark, teams=TEAMS + [(3, None)], games=[], game_result=[], scores=[(1, 10)], players=PLAYERS)
+    out = tempfile.mkdtemp(prefix="run-replace-")
+    counts = {r.table_name: r.rows_written for r in quality.replace_tables(spark, folder, out=out).collect()}
+    assert counts == {"teams": 2, "games": 0, "game_result": 0, "scores": 1, "players": 5}
+    assert storage.read_latest(spark, f"{out}/teams").count() == 2
