@@ -117,28 +117,22 @@ def scan(docs: DataFrame, patterns: list[Patterns]) -> DataFrame:
     """(doc_id, n_words, spans, items): where windows occur in each document, and whose they are."""
     shared = docs.sparkSession.sparkContext.broadcast(patterns)
 
-    def run(batches):
-        for batch in batches:
-            for part in texts.text_slices(batch.column("text")):
-                words = texts.find_words(part, texts.ALPHANUMERIC)
-                hashes, bounds = texts.word_hashes(part, words), words.bounds
-                edge, names, owners = np.zeros(len(hashes) + 1, np.int64), [np.zeros(0, object)], [np.zeros(0, int)]
-                for each in shared.value:
-                    last, row = search(each, hashes, bounds)
-                    np.add.at(edge, last - each.windows.shape[1] + 1, 1)
-                    np.add.at(edge, last + 1, -1)
-                    item, hit = _spread(each.item_bounds[row], each.item_bounds[row + 1])
-                    names.append(each.items[item])
-                    owners.append(np.searchsorted(bounds, last[hit], "right") - 1)
-                yield pa.record_batch({
-                    "doc_id": batch.column("doc_id").slice(part.first, part.last - part.first),
-                    "n_words": np.diff(bounds),
-                    "spans": _span_lists(np.cumsum(edge)[:-1] > 0, bounds),
-                    "items": _name_lists(np.concatenate(owners), np.concatenate(names), len(bounds) - 1)})
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
-        run, f"doc_id {id_type}, n_words long, spans array<struct<first: long, last: long>>, items array<string>")
+    def run(part: texts.Slice, _: pa.Array) -> list:
+        words = texts.find_words(part, texts.ALPHANUMERIC)
+        hashes, bounds = texts.word_hashes(part, words), words.bounds
+        edge, names, owners = np.zeros(len(hashes) + 1, np.int64), [np.zeros(0, object)], [np.zeros(0, int)]
+        for each in shared.value:
+            last, row = search(each, hashes, bounds)
+            np.add.at(edge, last - each.windows.shape[1] + 1, 1)
+            np.add.at(edge, last + 1, -1)
+            item, hit = _spread(each.item_bounds[row], each.item_bounds[row + 1])
+            names.append(each.items[item])
+            owners.append(np.searchsorted(bounds, last[hit], "right") - 1)
+        return [np.diff(bounds), _span_lists(np.cumsum(edge)[:-1] > 0, bounds),
+                _name_lists(np.concatenate(owners), np.concatenate(names), len(bounds) - 1)]
+
+    return texts.map_texts(
+        docs, ["doc_id"], "n_words long, spans array<struct<first: long, last: long>>, items array<string>", run)
 
 
 def _span_lists(hit: np.ndarray, bounds: np.ndarray) -> pa.ListArray:

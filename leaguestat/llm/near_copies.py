@@ -65,22 +65,14 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 def sketch(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, set_a, set_b, signature): two hashes stand for the whole set."""
-    def run(batches):
-        for batch in batches:
-            for part in texts.text_slices(batch.column("text")):
-                sets = shingle_sets(part)
-                totals = [[texts.mix(s + salt).sum(dtype=np.uint64) for s in sets] for salt in MULTIPLIERS[:2]]
-                symbols = np.concatenate([signature(s) for s in sets])
-                yield pa.record_batch({
-                    "doc_id": batch.column("doc_id").slice(part.first, part.last - part.first),
-                    "n_shingles": np.array([len(s) for s in sets], np.int64),
-                    "set_a": np.array(totals[0], np.uint64).view(np.int64),
-                    "set_b": np.array(totals[1], np.uint64).view(np.int64),
-                    "signature": pa.FixedSizeListArray.from_arrays(symbols, SYMBOLS).cast(pa.list_(pa.int32()))})
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
-        run, f"doc_id {id_type}, n_shingles long, set_a long, set_b long, signature array<int>")
+    def run(part: texts.Slice, _: pa.Array) -> list:
+        sets = shingle_sets(part)
+        totals = [np.array([texts.mix(s + salt).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
+                  for salt in MULTIPLIERS[:2]]
+        symbols = pa.FixedSizeListArray.from_arrays(np.concatenate([signature(s) for s in sets]), SYMBOLS)
+        return [np.array([len(s) for s in sets], np.int64), *totals, symbols.cast(pa.list_(pa.int32()))]
+
+    return texts.map_texts(docs, ["doc_id"], "n_shingles long, set_a long, set_b long, signature array<int>", run)
 
 
 def candidate_ties(signatures: DataFrame) -> DataFrame:

@@ -213,19 +213,11 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, sample_rows: int = SAMPL
     return train(rows, table.column("label").to_numpy().astype(float))
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """(doc_id, score) for every document; null reads as an empty text."""
+def with_score(docs: DataFrame, model: Model, keep: list[str], name: str = "score") -> DataFrame:
+    """The columns ``keep`` of every document and its score; null reads as an empty text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches):
-        for batch in batches:
-            for part in texts.text_slices(batch.column("text")):
-                yield pa.record_batch({
-                    "doc_id": batch.column("doc_id").slice(part.first, part.last - part.first),
-                    "score": shared.value.score(text_features(part))})
-
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
-        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+    return texts.map_texts(docs, keep, f"{name} double",
+                           lambda part, _: [shared.value.score(text_features(part))])
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,6 +225,6 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    scored = score(docs, fit(docs, labels.filter(~held_out), "quality"))
+    scored = with_score(docs, fit(docs, labels.filter(~held_out), "quality"), ["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))

@@ -7,13 +7,16 @@ operations per batch instead of a Python call per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SLICE_BYTES = 2 << 20  # texts viewed at once; a longer text is viewed alone
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -118,3 +121,24 @@ def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     for k in range(length):
         total = total * BASE + hashes[k:k + count]
     return mix(total)
+
+
+def map_texts(docs: DataFrame, keep: list[str], added: str, function: Callable[[Slice, pa.Array], list]) -> DataFrame:
+    """The columns ``keep`` of ``docs`` with new ones worked out from whole texts.
+
+    ``added`` declares the new columns.  ``function`` gets a slice of texts, and
+    the same texts as an Arrow array, and returns one array per new column.
+    """
+    new = T._parse_datatype_string(added).fields
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in [*(docs.schema[c] for c in keep), *new]])
+    names, width = schema.names, len(keep)
+
+    def run(batches):
+        for batch in batches:
+            text = batch.column(width)
+            for part in text_slices(text):
+                rows = batch.slice(part.first, part.last - part.first)
+                results = [pa.array(x) if isinstance(x, np.ndarray) else x for x in function(part, rows.column(width))]
+                yield pa.RecordBatch.from_arrays([*rows.columns[:width], *results], names)
+
+    return docs.select(*keep, F.col("text").cast("string").alias("_whole_text")).mapInArrow(run, schema)

@@ -13,6 +13,7 @@ import base64
 import os
 import struct
 from collections.abc import Iterable
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -119,20 +120,18 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     tokens = read_ranks(rank_file)
     shared = docs.sparkSession.sparkContext.broadcast((tokens, serialise_model(tokens)))
 
-    def run(batches):
-        codec = Codec(*shared.value)
-        for batch in batches:
-            for part in texts.text_slices(batch.column("text")):
-                rows = batch.column("text").slice(part.first, part.last - part.first).to_pylist()
-                ids = [np.array(codec.encode(text or ""), np.int32) for text in rows]
-                yield pa.record_batch({
-                    "doc_id": batch.column("doc_id").slice(part.first, part.last - part.first),
-                    "ids": pa.array(ids, pa.list_(pa.int32())),
-                    "decoded": pa.array([codec.decode(row.tolist()) for row in ids], pa.binary())})
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
-        run, f"doc_id {id_type}, ids array<int>, decoded binary")
+    def run(_: texts.Slice, column: pa.Array) -> list:
+        codec = task_codec(shared)
+        ids = [np.array(codec.encode(text or ""), np.int32) for text in column.to_pylist()]
+        return [pa.array(ids, pa.list_(pa.int32())), pa.array([codec.decode(row.tolist()) for row in ids], pa.binary())]
+
+    return texts.map_texts(docs, ["doc_id"], "ids array<int>, decoded binary", run)
+
+
+@lru_cache(maxsize=1)
+def task_codec(shared) -> Codec:
+    """One codec per Python worker, so that it remembers pieces from batch to batch."""
+    return Codec(*shared.value)
 
 
 def encode_all(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
