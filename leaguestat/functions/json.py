@@ -15,8 +15,18 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse(text: str | Column) -> Column:
-    """JSON text to a VARIANT; null when the text is null or not JSON."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """JSON text to a VARIANT; null when the text is null or anything but one JSON value.
+
+    The parser stops at the end of the first value and would let any text
+    follow it.  So the text is read as the first of two items, the second
+    being a digest of the text: only a text that is one whole value leaves
+    exactly those two.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    mark = F.md5(text)
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))),
+                              "$", "array<variant>")
+    return F.when((F.size(items) == 2) & (F.try_variant_get(items[1], "$", "string") == mark), items[0])
 
 
 def json_type(v: Column) -> Column:

@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 FEATURES = ["prior_rate", "log_prior_rows", "log_days_since", "log_game_size", "is_thursday"]
 
 
-def absence_features(facts: DataFrame, prior_weight: float = 2.0) -> DataFrame:
+def absence_features(facts: DataFrame, train_until: dt.date, prior_weight: float = 2.0) -> DataFrame:
     """Per result row: the label (absent) and features from the team's past.
 
     Past means earlier game days: rows of the same day never see each other.
-    The window runs over one team's days, which the calendar bounds.
+    The window runs over one team's days, which the calendar bounds.  The base
+    rate that stands in for a missing past comes from rows before
+    ``train_until`` only.
     """
     rows = facts.select("game_id", "team_id", "team_name", "games_date",
                         F.col("team_score").isNull().cast("double").alias("absent"))
@@ -39,7 +41,7 @@ def absence_features(facts: DataFrame, prior_weight: float = 2.0) -> DataFrame:
         F.coalesce(F.sum("_day_rows").over(earlier), F.lit(0)).alias("_prior_rows"),
         F.lag("games_date").over(prev).alias("_last_date"))
     sizes = rows.groupBy("game_id").agg(F.count(F.lit(1)).alias("_game_size"))
-    base_rate = rows.agg(F.avg("absent")).first()[0] or 0.0
+    base_rate = rows.filter(F.col("games_date") < F.lit(train_until)).agg(F.avg("absent")).first()[0] or 0.0
     joined = rows.join(per_day, ["team_id", "games_date"]).join(sizes, "game_id")
     days_since = F.coalesce(F.datediff("games_date", "_last_date"), F.lit(365))
     return joined.select(
@@ -59,15 +61,22 @@ def default_cutoff(facts: DataFrame, share: float = 0.8) -> dt.date:
 
 
 def absence_prediction(facts: DataFrame, train_until: dt.date | None = None, threshold: float = 0.5) -> DataFrame:
-    """Held-out rows with the predicted absence probability and the outcome."""
+    """Held-out rows with the predicted absence probability and the outcome.
+
+    Without rows before the cut-off there is nothing to learn from, and a row's
+    probability is its team's past rate.
+    """
     cutoff = train_until or default_cutoff(facts)
-    feats = absence_features(facts)
+    feats = absence_features(facts, cutoff)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     train = assembler.transform(feats.filter(F.col("games_date") < F.lit(cutoff)))
     test = assembler.transform(feats.filter(F.col("games_date") >= F.lit(cutoff)))
-    model = LogisticRegression(labelCol="absent", featuresCol="features", maxIter=50, regParam=0.01).fit(train)
-    scored = model.transform(test)
-    p = vector_to_array("probability")[1]
+    if train.isEmpty():
+        scored, p = test, F.col("prior_rate")
+    else:
+        model = LogisticRegression(labelCol="absent", featuresCol="features", maxIter=50, regParam=0.01,
+                                   family="binomial").fit(train)
+        scored, p = model.transform(test), vector_to_array("probability")[1]
     return scored.select("game_id", "team_id", "team_name", "games_date",
                          p.alias("p_absent"), (p >= threshold).alias("predicted_absent"),
                          (F.col("absent") == 1.0).alias("absent"))

@@ -3,8 +3,7 @@
 Two ids are linked when their names are equal exact strings, or when one
 rating id (players.player_id) is registered under both.  Links are built
 as stars (every id to the smallest id sharing the name or rating id), so
-no group emits all of its pairs.  Components come from min-label
-propagation with pointer jumping, one checkpointed round at a time.
+no group emits all of its pairs.
 """
 
 from __future__ import annotations
@@ -12,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaguestat.session import shared_dir
+from leaguestat.functions.graph import connected_components
 
 
 def identity_links(teams: DataFrame, players: DataFrame) -> DataFrame:
-    """Undirected star links (src, dst) between team ids, both directions."""
+    """Star links (src, dst) between team ids."""
     by_name = teams.groupBy("name").agg(F.min("id").alias("root"))
     name_links = teams.join(by_name, "name").select(F.col("id").alias("src"), F.col("root").alias("dst"))
     known = teams.select(F.col("id").alias("team_id"))
@@ -24,37 +23,13 @@ def identity_links(teams: DataFrame, players: DataFrame) -> DataFrame:
     by_rating = registered.groupBy("player_id").agg(F.min("team_id").alias("root"))
     rating_links = registered.join(by_rating, "player_id").select(F.col("team_id").alias("src"),
                                                                   F.col("root").alias("dst"))
-    links = name_links.unionByName(rating_links).filter(F.col("src") != F.col("dst"))
-    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.distinct()
-
-
-def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(id, group_id) where group_id is the smallest id of the component.
-
-    Each round every vertex takes the smallest label among itself and its
-    neighbours, then jumps to its label's label.  The loop stops when no
-    label changes; the driver only sees one count per round.
-    """
-    shared_dir(vertices.sparkSession)
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = links.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
-        best = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        hop = best.select(F.col("id").alias("label"), F.col("label").alias("hop"))
-        jumped = best.join(hop, "label", "left").select(
-            "id", F.least("label", F.coalesce("hop", "label")).alias("label")).checkpoint(eager=True)
-        moved = jumped.join(labels.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old"))
-        labels = jumped
-        if moved.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "group_id")
+    return name_links.unionByName(rating_links)
 
 
 def team_identity_groups(teams: DataFrame, players: DataFrame) -> DataFrame:
     """One row per team id: its group's smallest id and the group's size."""
-    groups = connected_components(teams.select("id"), identity_links(teams, players))
+    linked = connected_components(identity_links(teams, players)).select(
+        F.col("node").alias("id"), F.col("component").alias("group_id"))
+    groups = teams.select("id").join(linked, "id", "left").withColumn("group_id", F.coalesce("group_id", "id"))
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
     return groups.join(sizes, "group_id").select("id", "group_id", "group_size")

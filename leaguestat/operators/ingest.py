@@ -102,14 +102,16 @@ def new_game_rows(accepted_forms: DataFrame, accepted_entries: DataFrame, id_bas
                   game_type: str = DEFAULT_GAME_TYPE) -> tuple[DataFrame, DataFrame]:
     """(games rows, result rows) for accepted forms.
 
-    Game ids are ``id_base + submission_id``: new, shared by a form's rows,
-    distinct between forms, and the same on every retry of the batch.  A
-    form is dated the day before its submission.
+    A game id follows from ``id_base``, the largest id in use, and the form's
+    submission_id, of any sign: it is new, shared by a form's rows, distinct
+    between forms, and the same on every retry of the batch.  A form is dated
+    the day before its submission.
     """
-    games = accepted_forms.select((F.lit(id_base) + F.col("submission_id")).alias("id"),
-                                  default_game_date("submitted_on").alias("date"))
+    sid = F.col("submission_id")
+    game_id = F.lit(id_base) + F.when(sid >= 0, 2 * sid + 1).otherwise(-2 * sid)
+    games = accepted_forms.select(game_id.alias("id"), default_game_date("submitted_on").alias("date"), "submission_id")
     results = accepted_entries.select(
-        "submission_id", (F.lit(id_base) + F.col("submission_id")).alias("game_id"),
+        "submission_id", game_id.alias("game_id"),
         default_game_date("submitted_on").alias("game_date"), F.lit(game_type).alias("game_type"),
         "team_id", "team_name", "team_score")
     return games, results

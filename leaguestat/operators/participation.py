@@ -29,13 +29,16 @@ def parse_packet_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = requests.select("request_id", "requested_at", "body", J.elements(J.parse("body")).alias("_items"))
     rejects = parsed.filter(F.col("_items").isNull()).select(
         "request_id", "requested_at", "body", F.lit("not_json_array").alias("reason"))
-    typed = F.transform("_items", lambda e: F.struct(J.json_type(e).alias("t"), e.alias("v")))
+    # Read as text, a number keeps all its digits.
+    written = F.from_json("body", "array<string>")
+    typed = F.transform("_items", lambda e, k: F.struct(
+        J.json_type(e).alias("t"), e.alias("v"), F.get(written, k).alias("written")))
     items = parsed.filter(F.col("_items").isNotNull()).select(
         "request_id", F.posexplode(typed).alias("_pos", "_item"))
     kind, item = F.col("_item.t"), F.col("_item.v")
     number = kind.isin(*J.INTEGER_TYPES, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
     packet = (F.when(kind == "STRING", F.variant_get(item, "$", "string"))
-              .when(number, item.cast("string")))
+              .when(number, F.regexp_replace("_item.written", r"\.0$", "")))
     items = items.select("request_id", (F.col("_pos") + 1).cast("int").alias("request_pos"), packet.alias("packet"))
     return items.filter(F.col("packet").isNotNull() & (F.col("packet") != "")), rejects
 

@@ -119,6 +119,11 @@ def result_facts(game_result: DataFrame, teams: DataFrame, games: DataFrame) ->
             .select("game_id", "team_id", "team_name", "games_date", "team_score", "game_type"))
 
 
+def score_counts(facts: DataFrame) -> DataFrame:
+    """Row count per (games_date, game_type, team_score): far fewer rows than results."""
+    return facts.groupBy(*GROUP, "team_score").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def score_histogram(facts: DataFrame) -> DataFrame:
     """Row count per (games_date, game_type, team_score, team_name)."""
     return facts.groupBy(*GROUP, "team_score", "team_name").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -172,29 +177,26 @@ def points_table(facts: DataFrame, ladder: Ladder) -> DataFrame:
     return out.withColumn("_score", F.coalesce(F.col("_score"), as_points(F.lit(0))))
 
 
-def _repeat(n: Column) -> Column:
-    return F.explode(F.sequence(F.lit(1), n.cast("int")))
-
-
 def game_scores(facts: DataFrame, ladder: Ladder) -> DataFrame:
     """League points of every stored result row, repeats included."""
-    pts = points_table(facts, ladder)
-    return pts.select("team_name", "games_date", "team_score", "game_type", "_score", _repeat(F.col("n_rows")).alias("_k")) \
-        .drop("_k")
+    out = _join_groups(facts, tie_groups(score_counts(facts), ladder))
+    return out.select("team_name", "games_date", "team_score", "game_type",
+                      F.coalesce(F.col("_score"), as_points(F.lit(0))).alias("_score"))
 
 
-def game_ranks(facts: DataFrame) -> DataFrame:
-    """Competition rank (1, 2, 2, 4) of every joined result; absent get -1."""
-    hist = score_histogram(facts)
-    placed = hist.groupBy(*GROUP, "team_score").agg(F.sum("n_rows").alias("tie_size"))
+def _places_ahead(counts: DataFrame) -> DataFrame:
+    """Rows of the same game day and type with a higher score, per distinct score."""
+    placed = counts.groupBy(*GROUP, "team_score").agg(F.sum("n_rows").alias("tie_size"))
     higher = Window.partitionBy(*GROUP).orderBy(F.desc("team_score")) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    placed = placed.select(*GROUP, "team_score", (F.coalesce(F.sum("tie_size").over(higher), F.lit(0)) + 1)
-                           .cast("int").alias("pos2"))
-    out = _join_groups(hist, placed)
+    return placed.select(*GROUP, "team_score", F.coalesce(F.sum("tie_size").over(higher), F.lit(0)).alias("ahead"))
+
+
+def game_ranks(facts: DataFrame) -> DataFrame:
+    """Competition rank (1, 2, 2, 4) of every joined result; absent get -1."""
+    out = _join_groups(facts, _places_ahead(score_counts(facts)))
     return out.select("games_date", "game_type", "team_name", "team_score",
-                      F.coalesce("pos2", F.lit(-1)).cast("int").alias("pos2"),
-                      _repeat(F.col("n_rows")).alias("_k")).drop("_k")
+                      F.coalesce(F.col("ahead") + 1, F.lit(-1)).cast("int").alias("pos2"))
 
 
 def _positions(facts: DataFrame) -> DataFrame:
@@ -204,11 +206,7 @@ def _positions(facts: DataFrame) -> DataFrame:
     rows take consecutive places.
     """
     hist = score_histogram(facts)
-    placed = hist.groupBy(*GROUP, "team_score").agg(F.sum("n_rows").alias("tie_size"))
-    higher = Window.partitionBy(*GROUP).orderBy(F.desc("team_score")) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    placed = placed.select(*GROUP, "team_score", F.coalesce(F.sum("tie_size").over(higher), F.lit(0)).alias("ahead"))
-    out = _join_groups(hist, placed)
+    out = _join_groups(hist, _places_ahead(hist))
     # Names of one tie group may be many: a segmented running total spreads
     # a large tie group over several tasks instead of one window partition.
     out = running_total(out, [*GROUP, "team_score"], ["team_name"], "n_rows", "_before")

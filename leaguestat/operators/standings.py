@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from leaguestat.functions.columns import (POINTS, SUM_LABEL, SUM_MINUS_LABEL, SUM_MINUS_TITLE, SUM_TITLE,
                                           TEAM_TITLE, as_points, date_key, date_title)
 from leaguestat.functions.ordering import with_ordinal
-from leaguestat.operators.scoring import Ladder, _repeat
+from leaguestat.operators.scoring import Ladder
 
 TEAM_TYPE = ["team_name", "game_type"]
 
@@ -23,11 +23,6 @@ def _weighted(c: str = "_score") -> Column:
     return F.col(c) * F.col("n_rows")
 
 
-def games_counted(points: DataFrame) -> DataFrame:
-    """Result rows per team name and game type, absences and repeats included."""
-    return points.groupBy(*TEAM_TYPE).agg(F.sum("n_rows").cast("bigint").alias("count_games"))
-
-
 def season_totals(points: DataFrame) -> DataFrame:
     """Exact decimal sum of points per team name and game type."""
     return points.groupBy(*TEAM_TYPE).agg(as_points(F.sum(_weighted())).alias("_sum_"))
@@ -240,8 +235,3 @@ def game_payouts(points: DataFrame, ladder: Ladder) -> DataFrame:
     joined = ladder.at(per_group, F.col("placed"), "lp")
     return joined.select("games_date", "game_type", "placed", "absent", "paid",
                          F.col("lp_cum").cast("bigint").alias("ladder_paid"), "tie_groups")
-
-
-def explode_rows(points: DataFrame, *cols: str) -> DataFrame:
-    """Points-table rows back to one row per result row."""
-    return points.select(*cols, _repeat(F.col("n_rows")).alias("_k")).drop("_k")

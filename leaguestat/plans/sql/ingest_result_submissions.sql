@@ -2,7 +2,7 @@ WITH ns AS ({normalize_scores}),
 rej AS ({submission_rejects}),
 names AS (SELECT name, max(id) AS team_id FROM teams GROUP BY name),
 base AS (SELECT coalesce(max(id), 0) AS b FROM games)
-SELECT s.submission_id, (SELECT b FROM base) + s.submission_id AS game_id,
+SELECT s.submission_id, (SELECT b FROM base) + CASE WHEN s.submission_id >= 0 THEN 2 * s.submission_id + 1 ELSE -2 * s.submission_id END AS game_id,
        CAST(s.submitted_on - INTERVAL 1 DAY AS DATE) AS game_date, 'ЧГК' AS game_type,
        n.team_id, ns.team_name, ns.team_score
 FROM result_submissions s

@@ -51,13 +51,15 @@ def ladder_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def game_scores(spark: SparkSession, folder: str) -> DataFrame:
     """League points of every stored result, tied teams sharing the mean of their places' points."""
-    ladder, _, points = _points(spark, folder)
-    return standings.explode_rows(points, "team_name", "games_date", "team_score", "game_type", "_score")
+    tables, facts = _inputs(spark, folder)
+    return scoring.game_scores(facts, scoring.checked_ladder(tables["scores"]))
 
 
 def games_counted(spark: SparkSession, folder: str) -> DataFrame:
     """Result rows per team name and game type, absences and repeats included."""
-    return standings.games_counted(_points(spark, folder)[2])
+    tables, facts = _inputs(spark, folder)
+    scoring.checked_ladder(tables["scores"])  # refuses what scoring would refuse
+    return facts.groupBy("team_name", "game_type").agg(F.count(F.lit(1)).alias("count_games"))
 
 
 def result_order(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,16 +18,14 @@ def submission_ingest_stream(spark: SparkSession, teams: DataFrame, games: DataF
     """Validate and store every arriving form once.
 
     Game ids come from the fixed games table and the submission id, so they
-    never change once written; a form whose id already made a game in an
-    earlier batch is skipped.
+    never change once written.  A form delivered twice is stored once: repeats
+    within a batch are dropped, and so are forms of earlier batches.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         done = read_batches(spark, f"{work}/games", upto=batch_id - 1)
         if done is not None:
-            base = int(games.agg({"id": "max"}).first()[0] or 0)
-            seen = done.selectExpr(f"id - {base} AS submission_id")
-            batch = batch.join(seen, "submission_id", "left_anti")
-        ingest_submissions(spark, batch, teams, games, work, str(batch_id))
+            batch = batch.join(done.select("submission_id"), "submission_id", "left_anti")
+        ingest_submissions(spark, batch.dropDuplicates(["submission_id"]), teams, games, work, str(batch_id))
 
     run_to_end(table_stream(spark, source, "result_submissions", max_files), handle, f"{work}/checkpoint")
     accepted = read_batches(spark, f"{work}/accepted")

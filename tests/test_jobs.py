@@ -71,8 +71,8 @@ def test_forms_are_judged_whole(spark):
     out = tempfile.mkdtemp(prefix="run-ingest-")
     rows = I.ingest_result_submissions(spark, folder, out=out, batch_id="b1").collect()
     got = sorted((r.submission_id, r.team_id, r.team_score, r.game_id, r.game_date) for r in rows)
-    assert got == [(1, 3, None, 101, dt.date(2025, 3, 7)), (1, 9, 18, 101, dt.date(2025, 3, 7)),
-                   (5, 9, 5, 105, dt.date(2025, 3, 7))]
+    assert got == [(1, 3, None, 103, dt.date(2025, 3, 7)), (1, 9, 18, 103, dt.date(2025, 3, 7)),
+                   (5, 9, 5, 111, dt.date(2025, 3, 7))]
     I.ingest_result_submissions(spark, folder, out=out, batch_id="b1")
     assert spark.read.parquet(f"{out}/games").count() == 2
     assert spark.read.parquet(f"{out}/game_result").count() == 3
@@ -268,7 +268,7 @@ def test_append_games_matches_result_entry(spark):
     payloads = [json.dumps({"Alpha": "18", "Beta": ""}), json.dumps({"Alpha": "x1"}), json.dumps({})]
     folder = submission_folder(spark, payloads)
     rows = sorted((r.id, r.date) for r in I.append_games(spark, folder, out=tempfile.mkdtemp(prefix="run-")).collect())
-    assert rows == [(101, dt.date(2025, 3, 7)), (103, dt.date(2025, 3, 7))]
+    assert rows == [(103, dt.date(2025, 3, 7)), (107, dt.date(2025, 3, 7))]
 
 
 def test_replace_tables_writes_published_snapshots(spark):
