@@ -89,11 +89,11 @@ class Codec:
 
     def encode(self, text: str) -> list[int]:
         pieces = self.split(text)
-        new = set(pieces) - self.known.keys()
+        new = [piece for piece in set(pieces) if piece not in self.known]
         if len(self.known) + len(new) > REMEMBERED_PIECES:
             self.known.clear()
-            new = set(pieces)
-        self.known.update(self._encode_pieces(list(new)))
+            new = list(set(pieces))
+        self.known.update(self._encode_pieces(new))
         ids = list(chain.from_iterable(map(self.known.__getitem__, pieces)))
         for piece in new:
             if len(piece) > LONGEST_REMEMBERED:
