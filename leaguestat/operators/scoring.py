@@ -26,8 +26,8 @@ from leaguestat.functions.ordering import running_total
 
 GROUP = ["games_date", "game_type"]
 
-# Ladders at or below this many places are broadcast to every task.
-LADDER_BROADCAST_PLACES = 1_000_000
+# A block of 2 ** 31 places holds every place an INT can name.
+TOP_LEVEL = 31
 
 
 class InvalidLadder(ValueError):
@@ -51,31 +51,38 @@ def ladder_problems(scores: DataFrame) -> DataFrame:
     return (flagged.select("position", "score", F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("problem")))
 
 
-@dataclass(frozen=True)
+@dataclass
 class Ladder:
-    """A checked ladder: points per place, and prefix sums over places.
+    """A checked ladder: the points of each listed place, and of blocks of places.
 
-    ``places`` has one row per place 0..max_position (place 0 pays 0), with
-    ``points`` and ``cum_points`` = points of places 1..k.  Its size is
-    bounded by the check, so joins against it may broadcast.
+    ``points`` has one row per listed place; other places pay 0.  ``blocks``
+    holds the total of every block of 2 ** level places that pays anything, so
+    the first k places are the sum of one block per bit of k.  Both grow with
+    the ladder's rows, not with its highest place.
     """
-    places: DataFrame
-    max_position: int
+    points: DataFrame
+    blocks: DataFrame
 
-    def at(self, df: DataFrame, place: Column, prefix: str) -> DataFrame:
-        """Join the place row for ``place`` (clipped to the ladder's end)."""
-        table = self.places.select(
-            F.col("place").alias(f"{prefix}_place"),
-            F.col("points").alias(f"{prefix}_points"),
-            F.col("cum_points").alias(f"{prefix}_cum"))
-        if self.max_position <= LADDER_BROADCAST_PLACES:
-            table = F.broadcast(table)
-        key = F.least(place, F.lit(self.max_position))
-        return df.join(table, key == F.col(f"{prefix}_place"), "left")
+    def with_total(self, rows: DataFrame, ahead: Column, last: Column, name: str) -> DataFrame:
+        """Distinct ``rows`` with the points of places ahead + 1 to last."""
+        parts = rows.withColumn("_part", F.explode_outer(F.concat(_first_places(last, 1), _first_places(ahead, -1))))
+        found = parts.join(self.blocks, (F.col("_part.level") == F.col("_level"))
+                           & (F.col("_part.block") == F.col("_block")), "left")
+        total = F.sum(F.col("_part.sign") * F.col("_total"))
+        return found.groupBy(*rows.columns).agg(F.coalesce(total, F.lit(0)).cast("bigint").alias(name))
+
+
+def _first_places(count: Column, sign: int) -> Column:
+    """The blocks that make up the first ``count`` places, one per bit of it."""
+    count = F.least(count.cast("bigint"), F.lit(1 << TOP_LEVEL))
+    shifted = lambda level: F.call_function("shiftright", count, level)
+    levels = F.filter(F.sequence(F.lit(0), F.lit(TOP_LEVEL)), lambda level: shifted(level) % 2 == 1)
+    return F.transform(levels, lambda level: F.struct(
+        level.alias("level"), (shifted(level) - 1).alias("block"), F.lit(sign).alias("sign")))
 
 
 def checked_ladder(scores: DataFrame) -> Ladder:
-    """Validate the ladder (one small action) and build its place table.
+    """Validate the ladder (one small action) and total its blocks of places.
 
     Raises ``InvalidLadder`` when any row has a problem, so scoring never
     runs on a ladder that would pay absent teams or double a place.
@@ -86,24 +93,16 @@ def checked_ladder(scores: DataFrame) -> Ladder:
         F.count_distinct("position").alias("positions"),
         F.count(F.when(F.col("position") < 1, 1)).alias("below_1"),
         F.count(F.when(F.col("score") < 0, 1)).alias("negative"),
-        F.max("position").alias("max_position"),
     ).first()
     if stats["nulls"] or stats["below_1"] or stats["negative"] or stats["positions"] != stats["rows"]:
         raise InvalidLadder(
             f"invalid ladder: {stats['nulls']} null, {stats['rows'] - stats['positions']} repeated, "
             f"{stats['below_1']} below 1, {stats['negative']} negative")
-    max_position = int(stats["max_position"] or 0)
-    spark = scores.sparkSession
-    dense = spark.range(0, max_position + 1).select(F.col("id").cast("int").alias("place"))
-    points = scores.select(F.col("position").alias("place"), F.col("score").alias("points"))
-    if max_position <= LADDER_BROADCAST_PLACES:
-        points = F.broadcast(points)
-    places = (dense.join(points, "place", "left")
-              .withColumn("points", F.coalesce("points", F.lit(0)).cast("bigint"))
-              # Bounded by the ladder check: a handful of places in one task.
-              .withColumn("cum_points", F.sum("points").over(
-                  Window.orderBy("place").rowsBetween(Window.unboundedPreceding, 0))))
-    return Ladder(places=places, max_position=max_position)
+    points = scores.select(F.col("position").alias("place"), F.col("score").cast("bigint").alias("points"))
+    levels = points.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(TOP_LEVEL))))
+    block = F.call_function("shiftright", F.col("place").cast("bigint") - 1, F.col("_level"))
+    blocks = levels.groupBy("_level", block.alias("_block")).agg(F.sum("points").alias("_total"))
+    return Ladder(points, blocks)
 
 
 def result_facts(game_result: DataFrame, teams: DataFrame, games: DataFrame) -> DataFrame:
@@ -135,7 +134,7 @@ def tie_groups(hist: DataFrame, ladder: Ladder) -> DataFrame:
     ``ahead`` = rows of the group with a strictly higher score, so the tie
     group holds places ahead+1 .. ahead+tie_size; ``pos2`` = ahead + 1 is
     its competition rank; ``_score`` is the rounded mean of those places'
-    ladder points, from the ladder's prefix sums.
+    ladder points.
     """
     # The absent (null score) group sorts last, so it is never "ahead" of a
     # score, and it matches no row in the equality join; keeping it lets the
@@ -145,13 +144,11 @@ def tie_groups(hist: DataFrame, ladder: Ladder) -> DataFrame:
     higher = Window.partitionBy(*GROUP).orderBy(F.desc("team_score")) \
         .rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn("ahead", F.coalesce(F.sum("tie_size").over(higher), F.lit(0)))
-    placed = ladder.at(placed, F.col("ahead"), "lo")
-    placed = ladder.at(placed, F.col("ahead") + F.col("tie_size"), "hi")
+    placed = ladder.with_total(placed, F.col("ahead"), F.col("ahead") + F.col("tie_size"), "places_points")
     return placed.select(
         *GROUP, "team_score", "tie_size", "ahead",
         (F.col("ahead") + 1).cast("int").alias("pos2"),
-        (F.col("hi_cum") - F.col("lo_cum")).alias("places_points"),
-        mean_points(F.col("hi_cum") - F.col("lo_cum"), F.col("tie_size")).alias("_score"))
+        "places_points", mean_points(F.col("places_points"), F.col("tie_size")).alias("_score"))
 
 
 def _join_groups(hist: DataFrame, groups: DataFrame) -> DataFrame:
@@ -227,10 +224,7 @@ def game_positions(facts: DataFrame) -> DataFrame:
 
 def ladder_points(facts: DataFrame, ladder: Ladder) -> DataFrame:
     """Points each placed row would earn alone at its unique place."""
-    rows = game_positions(facts)
-    joined = ladder.at(rows, F.col("pos"), "at")
+    joined = game_positions(facts).join(ladder.points, F.col("pos") == F.col("place"), "left")
     return joined.select(
         "games_date", "game_type", "team_score", "pos",
-        F.when(F.col("team_score").isNull(), F.lit(None).cast("bigint"))
-        .when(F.col("pos") > ladder.max_position, F.lit(0).cast("bigint"))
-        .otherwise(F.col("at_points")).cast("bigint").alias("place_points"))
+        F.when(F.col("team_score").isNotNull(), F.coalesce("points", F.lit(0))).cast("bigint").alias("place_points"))

@@ -219,7 +219,7 @@ def standings_progression(points: DataFrame) -> DataFrame:
 def game_payouts(points: DataFrame, ladder: Ladder) -> DataFrame:
     """Per game day and type: placed, absent, points paid and what the ladder pays.
 
-    ``ladder_paid`` is the ladder's prefix sum at the number of placed rows;
+    ``ladder_paid`` is what the ladder pays for as many places as rows were placed;
     paid differs from it only by rounding, at most half a hundredth per tie
     group.
     """
@@ -232,6 +232,5 @@ def game_payouts(points: DataFrame, ladder: Ladder) -> DataFrame:
         F.sum(F.when(F.col("team_score").isNull(), F.col("_rows")).otherwise(0)).cast("bigint").alias("absent"),
         as_points(F.sum("_paid")).alias("paid"),
         F.count("team_score").cast("bigint").alias("tie_groups"))
-    joined = ladder.at(per_group, F.col("placed"), "lp")
-    return joined.select("games_date", "game_type", "placed", "absent", "paid",
-                         F.col("lp_cum").cast("bigint").alias("ladder_paid"), "tie_groups")
+    return ladder.with_total(per_group, F.lit(0), F.col("placed"), "ladder_paid").select(
+        "games_date", "game_type", "placed", "absent", "paid", "ladder_paid", "tie_groups")

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaguestat.functions.columns import DEFAULT_SITE
+from leaguestat.functions.columns import DEFAULT_SITE, entity_url
+from leaguestat.operators import participation as P
 from leaguestat.session import new_run_dir
 from leaguestat.sources import storage
-
-from leaguestat.operators import participation as P
 from leaguestat.sources.tables import read_table, split_required
 
 
@@ -40,6 +39,13 @@ def packet_matches(spark: SparkSession, folder: str) -> DataFrame:
     return P.packet_matches(_items(spark, folder), _players(spark, folder))
 
 
+def packet_match_links(spark: SparkSession, folder: str, site: str = DEFAULT_SITE) -> DataFrame:
+    """The packet matches with the page links of the tournament and of the player."""
+    return packet_matches(spark, folder).select(
+        "packet", entity_url(site, "tournament", "packet").alias("packet_url"),
+        "id", "player_id", entity_url(site, "player", "player_id").alias("player_url"), "fio")
+
+
 def packet_check(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """For each requested packet, in request order, the players who already played it.
 

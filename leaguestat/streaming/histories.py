@@ -9,22 +9,27 @@ from leaguestat.operators import sync as S
 from leaguestat.session import new_run_dir
 from leaguestat.sources import storage
 from leaguestat.sources.tables import read_table
-from leaguestat.streaming.common import read_batches, run_to_end, table_stream, write_batch
+from leaguestat.streaming.common import last_batch, run_to_end, table_stream, write_batch
 
 
 def refresh_histories_stream(spark: SparkSession, players: DataFrame, source: str, work: str,
                              max_files: int | None = None) -> DataFrame:
     """Apply responses as they arrive; return the refreshed players.
 
-    Every batch writes its failures, per player_id its newest good
-    (fetched_at, text), and the players snapshot as of that batch.  The newest applied response of a player is the max
-    over all batches, so a late response older than one already applied
-    never replaces it, and replaying a batch rewrites the same rows.
+    Every batch writes its failures, the newest good response of each player so
+    far, and the players snapshot as of that batch.  The newest responses are
+    carried forward from the batch before, so a batch reads one row per player
+    instead of all earlier batches, a late response older than one already
+    applied never replaces it, and replaying a batch rewrites the same rows.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = S.parse_history_responses(batch).persist()
         write_batch(S.history_refresh_failures(parsed, players), f"{work}/failures", batch_id)
-        write_batch(S.newest_good_histories(parsed), f"{work}/newest", batch_id)
+        newest, before = S.newest_good_histories(parsed), last_batch(spark, f"{work}/newest", upto=batch_id - 1)
+        if before is not None:
+            newest = newest.unionByName(before).groupBy("player_id").agg(
+                F.max(F.struct("fetched_at", "new_text")).alias("_best")).select("player_id", "_best.*")
+        write_batch(newest, f"{work}/newest", batch_id)
         parsed.unpersist()
         # The players snapshot after this batch, named by the batch: a replay rewrites it.
         storage.write_snapshot(current_histories(spark, players, work, upto=batch_id), f"{work}/players",
@@ -36,12 +41,10 @@ def refresh_histories_stream(spark: SparkSession, players: DataFrame, source: st
 
 def current_histories(spark: SparkSession, players: DataFrame, work: str, upto: int | None = None) -> DataFrame:
     """Players with every response applied so far; ``changed`` against ``players``."""
-    newest = read_batches(spark, f"{work}/newest", upto=upto)
+    newest = last_batch(spark, f"{work}/newest", upto)
     if newest is None:
         newest = spark.createDataFrame([], "player_id string, fetched_at timestamp_ntz, new_text string")
-    best = newest.groupBy("player_id").agg(F.max(F.struct("fetched_at", "new_text")).alias("_b")) \
-        .select("player_id", "_b.fetched_at", "_b.new_text")
-    return S.apply_histories(players, best).select("id", "fio", "player_id", "team_id", "tournaments", "changed")
+    return S.apply_histories(players, newest).select("id", "fio", "player_id", "team_id", "tournaments", "changed")
 
 
 def run(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

@@ -31,14 +31,16 @@ def page_change_stream(spark: SparkSession, source: str, work: str, max_files: i
     def handle(batch: DataFrame, batch_id: int) -> None:
         digests = batch.select("url", "fetched_at", F.sha2("html", 256).alias("digest"),
                                F.pmod(F.xxhash64("url"), F.lit(URL_BUCKETS)).cast("int").alias("bucket")).distinct()
-        digests.repartition("bucket").write.mode("overwrite").partitionBy("bucket") \
+        # Adaptive execution splits a bucket too large for one task.
+        digests.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket") \
             .parquet(batch_folder(f"{work}/log", batch_id))
+        written = spark.read.schema(LOG_SCHEMA).parquet(f"{work}/log")
+        digests = written.filter(F.col("batch") == batch_id)
         # At most URL_BUCKETS values: only those folders of the log are read.
         buckets = [r["bucket"] for r in digests.select("bucket").distinct().collect()]
         if not buckets:
             return
-        log = (spark.read.schema(LOG_SCHEMA).parquet(f"{work}/log")
-               .filter(F.col("bucket").isin(buckets) & (F.col("batch") <= batch_id)))
+        log = written.filter(F.col("bucket").isin(buckets) & (F.col("batch") <= batch_id))
         touched = digests.select("url").distinct()
         write_batch(judge_fetches(log.join(touched, "url", "left_semi")), f"{work}/judged", batch_id)
 

@@ -34,15 +34,16 @@ def standings_stream(spark: SparkSession, teams: DataFrame, games: DataFrame, sc
     ladder = scoring.checked_ladder(scores)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = scoring.result_facts(batch, teams, games)
-        arrived.repartition("games_date").write.mode("overwrite").partitionBy("games_date") \
-            .parquet(batch_folder(f"{work}/facts", batch_id))
+        # A file or so per game day; a day too large for one task is split.
+        scoring.result_facts(batch, teams, games).hint("rebalance", "games_date").write.mode("overwrite") \
+            .partitionBy("games_date").parquet(batch_folder(f"{work}/facts", batch_id))
+        facts = spark.read.schema(FACTS_SCHEMA).parquet(f"{work}/facts")
+        arrived = facts.filter(F.col("batch") == batch_id)
         # The days a batch touches are bounded by the calendar.
         days = [r["games_date"] for r in arrived.select("games_date").distinct().collect()]
         if not days:
             return
-        log = (spark.read.schema(FACTS_SCHEMA).parquet(f"{work}/facts")
-               .filter(F.col("games_date").isin(days) & (F.col("batch") <= batch_id)).drop("batch"))
+        log = facts.filter(F.col("games_date").isin(days) & (F.col("batch") <= batch_id)).drop("batch")
         touched = arrived.select(F.col("games_date").alias("_d"), F.col("game_type").alias("_t")).distinct()
         write_batch(scoring.points_table(_same_group(log, touched), ladder), f"{work}/points", batch_id)
         points = current_points(spark, work)

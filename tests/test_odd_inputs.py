@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 import pytest
@@ -10,7 +11,13 @@ from pyspark.sql import functions as F
 
 from leaguestat.functions import json as J
 from leaguestat.functions.graph import connected_components
-from leaguestat.operators import absence, harvest, ingest, participation, sync
+from leaguestat.operators import absence, harvest, ingest, participation, scoring, sync
+from leaguestat.plans import columns as column_jobs
+from leaguestat.plans import harvest as harvest_jobs
+from leaguestat.plans import ingest as ingest_jobs
+from leaguestat.plans import participation as participation_jobs
+from leaguestat.plans import sync as sync_jobs
+from leaguestat.sources.tables import SCHEMAS
 
 NOT_ONE_VALUE = ["[] x", "[1] [2]", "[1],[2]", "['1']", "[1,]", "", '[1],"end"] ["z"', None]
 
@@ -82,3 +89,53 @@ def test_absence_features_do_not_see_held_out_answers(spark):
     assert rates[0] == rates[1]
     one_day = facts(4).filter(F.col("game_id") == 1)
     assert absence.absence_prediction(one_day).count() == 2
+
+
+def test_a_place_far_down_the_ladder_costs_one_row(spark):
+    scores = spark.createDataFrame([(1, 10), (2, 6), (4, 3), (2_000_000_000, 1)], "position int, score long")
+    ladder = scoring.checked_ladder(scores)
+    assert ladder.blocks.count() <= 4 * (scoring.TOP_LEVEL + 1)
+    spans = [(0, 1), (0, 3), (1, 2), (2, 4), (4, 9), (0, 0), (3, 2_000_000_000), (0, 5_000_000_000)]
+    rows = spark.createDataFrame(spans, "ahead long, last long")
+    paid = {(r.ahead, r.last): r.paid for r in ladder.with_total(rows, F.col("ahead"), F.col("last"), "paid").collect()}
+    pays = {1: 10, 2: 6, 4: 3, 2_000_000_000: 1}
+    assert paid == {(a, b): sum(v for k, v in pays.items() if a < k <= b) for a, b in spans}
+
+
+def write_tables(spark, folder, **tables):
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_no_players_snapshot_without_a_change(spark, scratch):
+    folder = write_tables(spark, f"{scratch}/in", players=[(1, "A", "1", None, "7")],
+                          history_responses=[("1", dt.datetime(2025, 1, 1), 200, '[{"idtournament":7}]')])
+    assert [r.changed for r in sync_jobs.refresh_histories(spark, folder, f"{scratch}/out").collect()] == [False]
+    assert os.listdir(f"{scratch}/out") == ["failures"]
+
+
+def test_values_of_the_reject_jobs(spark, scratch):
+    page = ("<table><tbody><tr><td>2025-02-30</td><td><a href='/b/tournament/3/'>Bad</a></td></tr>"
+            "<tr><td>soon</td><td><a href='/b/tournament/4/'>Words</a></td></tr></tbody></table>")
+    folder = write_tables(
+        spark, scratch, teams=[(1, "Owls")], players=[(1, "A", "1", 1, None)],
+        team_requests=[(1, "Foxes"), (2, None)],
+        player_requests=[(1, "B", "2", "Owls"), (2, None, "3", "Owls"), (3, "C", "4", "Nobody")],
+        fetched_pages=[(f"{harvest.LISTING_PREFIX}?page=1", dt.datetime(2025, 1, 1), page)])
+    assert {(r.tournament_id, r.reason) for r in harvest_jobs.listing_date_rejects(spark, folder).collect()} == {
+        (3, "bad_date"), (4, "bad_date")}
+    assert [r.seq for r in ingest_jobs.team_request_rejects(spark, folder).collect()] == [2]
+    assert sorted(r.seq for r in ingest_jobs.player_request_rejects(spark, folder).collect()) == [2, 3]
+
+
+def test_values_of_the_column_jobs(spark, scratch):
+    folder = write_tables(
+        spark, scratch, games=[(1, dt.date(2025, 3, 4))], players=[(1, "A", "5", None, "7,8"), (2, "B", "6", None, None)],
+        history_responses=[("5", dt.datetime(2025, 1, 1), 200, '[{"idtournament":9},{"idtournament":7}]')],
+        packet_requests=[(1, dt.datetime(2025, 1, 1), '["8"]')])
+    assert [r.date_key for r in column_jobs.date_keys(spark, folder).collect()] == ["2025-03-04"]
+    assert {r.id: r.tokens for r in column_jobs.split_histories(spark, folder).collect()} == {1: ["7", "8"], 2: None}
+    assert [r.history_text for r in column_jobs.join_id_lists(spark, folder).collect()] == ["9,7"]
+    link = participation_jobs.packet_match_links(spark, folder, "https://site").first()
+    assert (link.packet_url, link.player_url) == ("https://site/b/tournament/8/", "https://site/b/player/5/")

@@ -76,3 +76,39 @@ def test_standings_stream_equals_batch(spark, data_root):
     expected = spark_rows(standings.season_standings(scoring.points_table(facts, scoring.checked_ladder(t["scores"]))))
     out = live.standings_stream(spark, t["teams"], t["games"], t["scores"], source, work, max_files=1)
     assert_same(spark_rows(out), expected)
+
+
+def stop_once(monkeypatch, module, name):
+    """Make ``name`` raise after its work in batch 1, the first time only."""
+    work, stopped = getattr(module, name), []
+
+    def wrapper(*args):
+        done = work(*args)
+        if int(args[-1]) == 1 and not stopped:
+            stopped.append(True)
+            raise RuntimeError("stopped by the test")
+        return done
+    monkeypatch.setattr(module, name, wrapper)
+
+
+@pytest.mark.parametrize("table, order, module, step, start", [
+    ("history_responses", "fetched_at", histories, "write_batch",
+     lambda t, *a: histories.refresh_histories_stream(t["players"].sparkSession, t["players"], *a, max_files=1)),
+    ("packet_requests", "requested_at", packets, "write_batch",
+     lambda t, *a: packets.packet_check_stream(t["players"].sparkSession, t["players"], *a, max_files=1)),
+    ("result_submissions", "submitted_on", submissions, "ingest_submissions",
+     lambda t, *a: submissions.submission_ingest_stream(t["teams"].sparkSession, t["teams"], t["games"], *a, max_files=1)),
+    ("fetched_pages", "fetched_at", pages, "write_batch",
+     lambda t, *a: pages.page_change_stream(t["teams"].sparkSession, *a, max_files=1)),
+    ("game_result", "game_id", live, "write_batch",
+     lambda t, *a: live.standings_stream(t["teams"].sparkSession, t["teams"], t["games"], t["scores"], *a, max_files=1)),
+])
+def test_stream_stopped_in_a_batch_goes_on(spark, data_root, monkeypatch, table, order, module, step, start):
+    tables = load_league_tables(spark, f"{data_root}/sf0.001")
+    source = land(read_table(spark, f"{data_root}/sf0.001", table), order)
+    expected = spark_rows(start(tables, source, tempfile.mkdtemp(prefix="run-")))
+    work = tempfile.mkdtemp(prefix="run-")
+    stop_once(monkeypatch, module, step)
+    with pytest.raises(Exception, match="stopped by the test"):
+        start(tables, source, work)
+    assert_same(spark_rows(start(tables, source, work)), expected)
