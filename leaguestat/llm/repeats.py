@@ -4,8 +4,8 @@ Every string of LENGTH bytes that also starts in a document with a smaller
 doc_id is removed.  Neighbouring strings that share their smallest GRAM-byte
 hash travel together as one passage, to the task that this hash names, so
 equal strings always meet and each is sent once.  There, passages that are
-copies of each other count as one.  Only passages that differ but share a
-string are put in suffix order, where equal strings stand side by side.
+copies of each other count as one.  Stretches that different passages share
+are put in suffix order, where equal strings stand side by side.
 """
 
 from __future__ import annotations
@@ -54,42 +54,72 @@ def passages(part: texts.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return key[new], owner[new], start[new], np.diff(np.append(new, len(start)))
 
 
+def _edges(count: np.ndarray) -> np.ndarray:
+    """Where each of several neighbouring ranges of ``count`` begins, and where the last ends."""
+    return np.concatenate(([0], np.cumsum(count)))
+
+
+def _distinct(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+              docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(one, copy_of, owner): a span of each content, the content of every span, and its smallest document."""
+    _, one, copy_of = np.unique(texts.span_hashes(sums, starts, ends), return_index=True, return_inverse=True)
+    owner = np.full(len(one), np.iinfo(np.int64).max)
+    np.minimum.at(owner, copy_of, docs)
+    return one, copy_of, owner
+
+
+def _in_several(hashes: np.ndarray, passage: np.ndarray) -> np.ndarray:
+    """Which strings also stand in another passage."""
+    order = np.argsort(hashes)
+    ranked, holder = hashes[order], passage[order]
+    first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
+    several = np.minimum.reduceat(holder, first) != np.maximum.reduceat(holder, first)
+    found = np.empty(len(hashes), bool)
+    found[order] = np.repeat(several, np.diff(first, append=len(hashes)))
+    return found
+
+
+def owners_by_order(data: np.ndarray, strings: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """As ``first_owners``; all suffixes are put in order, where equal strings are neighbours."""
+    number = np.full(len(data), -1)  # of the string that starts at a byte, if it ends in its passage
+    number[_spread(_edges(strings + LENGTH - 1)[:-1], strings)] = np.arange(strings.sum())
+    ranked = suffix_order(data)
+    ranked = ranked[number[ranked] >= 0]
+    eight = np.lib.stride_tricks.sliding_window_view(data, 8).copy().view(np.uint64)[:, 0]
+    differs = np.zeros(len(ranked) - 1, bool)
+    for skip in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+        differs |= eight[ranked[1:] + skip] != eight[ranked[:-1] + skip]
+    first = np.flatnonzero(np.append(True, differs))
+    string = number[ranked]
+    smallest = np.minimum.reduceat(np.repeat(docs, strings)[string], first)
+    owner = np.empty(len(string), np.int64)
+    owner[string] = np.repeat(smallest, np.diff(first, append=len(string)))
+    return owner
+
+
 def first_owners(data: np.ndarray, strings: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """For every string of every passage in turn, the smallest doc_id it starts in.
 
     ``data`` holds the passages one after another, ``strings`` how many strings
     each has, and ``docs`` the document of each.
     """
-    bounds = np.concatenate(([0], np.cumsum(strings + LENGTH - 1)))
+    bounds = _edges(strings + LENGTH - 1)
     sums = texts.prefix_sums(data)
-    _, one, copy_of = np.unique(texts.span_hashes(sums, bounds[:-1], bounds[1:]), return_index=True, return_inverse=True)
-    owner = np.full(len(one), np.iinfo(np.int64).max)
-    np.minimum.at(owner, copy_of, docs)
-    # Different passages that share a string.
+    one, copy_of, owner = _distinct(sums, bounds[:-1], bounds[1:], docs)
     start = _spread(bounds[one], strings[one])
     passage = np.repeat(np.arange(len(one)), strings[one])
-    hashes = texts.span_hashes(sums, start, start + LENGTH)
-    order = np.argsort(hashes)
-    same = hashes[order[1:]] == hashes[order[:-1]]
-    across = same & (passage[order[1:]] != passage[order[:-1]])
-    sharing = np.zeros(len(one), bool)
-    sharing[passage[order[1:][across]]] = sharing[passage[order[:-1][across]]] = True
     first = owner[passage]
-    if sharing.any():
-        chosen = np.flatnonzero(sharing)
-        size = strings[one][chosen] + LENGTH - 1
-        joined = data[_spread(bounds[one][chosen], size)]
-        place = np.concatenate(([0], np.cumsum(size)))
-        number = np.full(len(joined), -1)  # of the string that starts at a byte, if it ends in its passage
-        number[_spread(place[:-1], strings[one][chosen])] = np.flatnonzero(sharing[passage])
-        ranked = number[suffix_order(joined)]
-        ranked = ranked[ranked >= 0]
-        group = np.concatenate(([0], np.cumsum(hashes[ranked[1:]] != hashes[ranked[:-1]])))
-        smallest = np.full(group[-1] + 1, np.iinfo(np.int64).max)
-        np.minimum.at(smallest, group, first[ranked])
-        first[ranked] = smallest[group]
-    place = np.concatenate(([0], np.cumsum(strings[one])))
-    return first[_spread(place[copy_of], strings)]
+    # The stretches that different passages share.
+    shared = _in_several(texts.span_hashes(sums, start, start + LENGTH), passage)
+    joins = shared[1:] & shared[:-1] & (passage[1:] == passage[:-1])
+    opens = np.flatnonzero(shared & ~np.append(False, joins))
+    if len(opens):
+        count = np.flatnonzero(shared & ~np.append(joins, False)) - opens + 1
+        begin = start[opens]
+        part, part_of, least = _distinct(sums, begin, begin + count + LENGTH - 1, first[opens])
+        found = owners_by_order(data[_spread(begin[part], count[part] + LENGTH - 1)], count[part], least)
+        first[shared] = found[_spread(_edges(count[part])[part_of], count)]
+    return first[_spread(_edges(strings[one])[copy_of], strings)]
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:

@@ -31,6 +31,21 @@ def suffix_order(data: np.ndarray) -> np.ndarray:
     end = size
     while end:
         group = starts[slots[end - 1]]
+        if group == end - 1:  # alone: at most one suffix moves up, also alone
+            suffix = slots[group]
+            before = suffix - 1
+            while before >= 0 and starts[before] > group:
+                before = back[before]
+            back[suffix] = before
+            old = starts[before] if before >= 0 else 0
+            if before >= 0 and members[old] > 1:
+                members[old] -= 1
+                last = old + members[old]
+                here, other = at[before], slots[last]
+                slots[here], slots[last], at[other], at[before] = other, before, here, last
+                starts[before], members[last] = last, 1
+            end = group
+            continue
         pointed = defaultdict(int)
         for suffix in sorted(slots[group:end]):
             before = suffix - 1
