@@ -21,7 +21,7 @@ from leaguestat.llm.suffixes import suffix_order
 
 LENGTH = 50
 GRAM = 8
-TASK_BYTES = 3_000_000  # of text whose passages one task compares, on average
+TASK_BYTES = 2_000_000  # of text whose passages one task compares, on average
 
 
 def _spread(first: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -131,8 +131,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     def deal(batches):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
-            for part in texts.text_slices(batch.column("text"), 4 * texts.SLICE_BYTES):
-                key, text, start, strings = passages(part)
+            column = batch.column("text")
+            for part in texts.text_slices(column, 4 * texts.SLICE_BYTES):
+                found = []
+                for piece in texts.text_slices(column.slice(part.first, part.last - part.first)):
+                    key, text, start, strings = passages(piece)
+                    found.append((key, text + piece.first, start + part.offsets[piece.first], strings))
+                key, text, start, strings = map(np.concatenate, zip(*found))
                 bucket = (key % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 found, cut = np.unique(bucket[order], return_index=True)

@@ -92,14 +92,15 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     rise = np.full(size, BASE, np.uint64)
     fall = np.full(size, np.uint64(pow(int(BASE), -1, 1 << 64)), np.uint64)
     rise[0] = fall[0] = 1
-    return np.cumprod(rise), np.cumprod(fall)
+    return np.cumprod(rise, out=rise), np.cumprod(fall, out=fall)
 
 
 def prefix_sums(data: np.ndarray) -> np.ndarray:
     """Running hash of a byte array, from which any span's hash follows."""
     rise, _ = _powers(1 << max(22, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_CODES[data] * rise[:len(data)], out=sums[1:])
+    np.multiply(BYTE_CODES[data], rise[:len(data)], out=sums[1:])
+    np.cumsum(sums[1:], out=sums[1:])
     return sums
 
 
