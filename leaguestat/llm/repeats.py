@@ -20,8 +20,8 @@ from leaguestat.llm import texts
 from leaguestat.llm.suffixes import suffix_order
 
 LENGTH = 50
-GRAM = 8
-TASK_BYTES = 2_000_000  # of text whose passages one task compares, on average
+GRAM = 12
+TASK_BYTES = 1_000_000  # of text whose passages one task compares, on average
 
 
 def _spread(first: np.ndarray, count: np.ndarray) -> np.ndarray:
