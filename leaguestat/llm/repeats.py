@@ -30,7 +30,7 @@ def _spread(first: np.ndarray, count: np.ndarray) -> np.ndarray:
 
 
 def _pack(*arrays: np.ndarray) -> bytes:
-    return zstandard.compress(b"".join(a.tobytes() for a in arrays), 3)
+    return zstandard.compress(b"".join(a.tobytes() for a in arrays), 7)
 
 
 def passages(part: texts.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
