@@ -1,11 +1,12 @@
 """Licence notices inside documents, retrieved by MinHash and confirmed by containment.
 
-A document is read in overlapping windows, each twice as long as the notices
-looked for and starting every notice length, so that a notice always lies
-whole in some window.  A window and a notice are compared when one of BANDS
-MinHash values agrees.  A notice of which a window holds LEAST_CONTAINED has
-a similarity to it of at least 0.4, so it is missed with a chance of
-0.6 ** BANDS, below 1 in 10,000.  Matches then count exact shared shingles.
+A document is read in overlapping windows.  Notices of about the same length
+share windows at most 1.8 times as long as any of them, which start so close
+together that a notice always lies whole in one.  A window and a notice are
+compared when one of BANDS MinHash values agrees.  A notice of which a window
+holds LEAST_CONTAINED has a similarity to it of at least 0.4, so it is missed
+with a chance of 0.6 ** BANDS, below 1 in 10,000.  Matches then count exact
+shared shingles.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 SHINGLE_WORDS = 5
 BANDS = 20
 LEAST_CONTAINED = 0.8
-LENGTHS = (8, 32, 128)  # shingles; a notice is looked for in windows of the first length that holds it
 
 #: Usual notices by SPDX identifier; one licence may have several.
 NOTICES = (
@@ -58,6 +58,16 @@ def bands(shingles: str) -> Column:
         band.alias("band"), F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, band))).alias("least")))
 
 
+def window_sizes(longest: int) -> list[tuple[int, int, int]]:
+    """(longest notice, window, step) of each class of notices up to ``longest``, in shingles."""
+    sizes, last = [], 0
+    while last < longest:
+        top, window = max(last + 1, last * 5 // 4), (last + 1) * 9 // 5
+        sizes.append((top, window, window - top + 1))
+        last = top
+    return sizes
+
+
 def find_licences(docs: DataFrame, notices: DataFrame) -> DataFrame:
     """(doc_id, licence, shingle, contained): licence notices in each document.
 
@@ -66,20 +76,39 @@ def find_licences(docs: DataFrame, notices: DataFrame) -> DataFrame:
     start, with the fullest match.  Texts and notices of fewer than five words
     match nothing, nor do null ones.  A repeated document row counts once.
     """
-    listed = notices.select("licence", F.array_distinct(word_runs("text")).alias("notice")).filter(F.size("notice") > 0)
-    length = F.coalesce(*[F.when(F.size("notice") <= n, n) for n in LENGTHS], F.lit(LENGTHS[-1]))
-    listed = listed.select("licence", "notice", length.alias("length"), F.explode(bands("notice")).alias("b"))
+    listed = notices.select("licence", F.explode(F.array(word_runs("text"))).alias("runs")).select(
+        "licence", F.size("runs").alias("size"), F.array_distinct("runs").alias("notice")).filter(F.size("notice") > 0)
     # Only a window that holds a notice's shingle can share a smallest hash with it.
-    known = [row[0] for row in listed.select(F.explode("notice")).distinct().collect()]
-    hits = lambda runs: F.filter(F.transform(runs, lambda s, k: F.when(s.isin(known), k)), lambda k: k.isNotNull())
+    sought = listed.select("size", "notice").distinct().collect()
+    classes, last = [], 0
+    for top, window, step in window_sizes(max([row.size for row in sought], default=0)):
+        own = sorted({s for row in sought if last < row.size <= top for s in row.notice})
+        if own:
+            classes.append((top, window, step, own))
+        last = top
+    if not classes:
+        return docs.limit(0).select("doc_id", F.lit("").alias("licence"), F.lit(0).cast("long").alias("shingle"),
+                                    F.lit(0.0).alias("contained"))
+    length = F.coalesce(*[F.when(F.col("size") <= top, top) for top, *_ in classes])
+    listed = listed.select("licence", "notice", length.alias("length"), F.explode(bands("notice")).alias("b"))
+    known = sorted({s for *_, own in classes for s in own})
+    hits = F.filter(F.transform("runs", lambda s, k: F.when(s.isin(known), F.struct(s.alias("s"), k.alias("k")))),
+                    lambda hit: hit.isNotNull())
     near = docs.select("doc_id", F.explode(F.array(word_runs("text"))).alias("runs")).select(
-        "doc_id", "runs", F.explode(F.array(hits(F.col("runs")))).alias("hits")).filter(F.size("hits") > 0)
-    sized = near.withColumn("length", F.explode(F.array(*[F.lit(n) for n in LENGTHS])))
-    starts = F.array_distinct(F.flatten(F.transform("hits", lambda k: F.array(
-        F.floor(k / F.col("length")), F.greatest(F.floor(k / F.col("length")) - 1, F.lit(0))))))
-    windows = sized.select("doc_id", "runs", "length", F.explode(starts).alias("step")).select(
-        "doc_id", "length", (F.col("step") * F.col("length")).alias("shingle"), F.array_distinct(F.slice(
-            "runs", (F.col("step") * F.col("length") + 1).cast("int"), F.col("length") * 2)).alias("window"))
+        "doc_id", "runs", F.explode(F.array(hits)).alias("hits")).filter(F.size("hits") > 0)
+
+    def starts(window: int, step: int, own: list[int]) -> Column:
+        """Of the windows that hold a shingle of the class."""
+        return F.array_distinct(F.flatten(F.transform(F.filter("hits", lambda hit: hit["s"].isin(own)), lambda hit: F.transform(
+            F.sequence(F.greatest(F.ceil((hit["k"] - window + 1) / step), F.lit(0)), F.floor(hit["k"] / step)),
+            lambda n: n * step))))
+
+    sized = near.select("doc_id", "runs", F.explode(F.array(*[
+        F.struct(F.lit(top).alias("length"), F.lit(window).alias("size"), starts(window, step, own).alias("starts"))
+        for top, window, step, own in classes])).alias("c"))
+    windows = sized.select("doc_id", "runs", "c.length", "c.size", F.explode("c.starts").alias("shingle")).select(
+        "doc_id", "length", "shingle", F.array_distinct(
+            F.slice("runs", (F.col("shingle") + 1).cast("int"), F.col("size"))).alias("window"))
     found = windows.withColumn("b", F.explode(bands("window"))).join(F.broadcast(listed), ["length", "b"])
     held = F.size(F.array_intersect("notice", "window")) / F.size("notice")
     matched = found.withColumn("contained", held).filter(F.col("contained") >= LEAST_CONTAINED)

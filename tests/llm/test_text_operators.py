@@ -158,6 +158,23 @@ def test_licence_notices_inside_other_text(spark, empty):
     assert licences.find_licences(empty, notices).count() == 0
 
 
+def test_short_licence_notices_are_found_in_any_text(spark):
+    notices = [(name, text) for name, text in licences.NOTICES if len(text.split()) < 50]
+    made = [(k, name, f"{prose(20 + k % 37)} {text} {prose(40)}") for k, (name, text) in enumerate(notices * 200)]
+    found = {(r.doc_id, r.licence) for r in licences.find_licences(
+        spark.createDataFrame(made, "doc_id long, name string, text string").repartition(4),
+        spark.createDataFrame(licences.NOTICES, "licence string, text string")).collect()}
+    assert {(k, name) for k, name, _ in made} <= found
+
+
+def test_windows_hold_every_notice_and_little_more():
+    last = 0
+    for top, window, step in licences.window_sizes(5000):
+        assert top > last and step >= 1 and top + step - 1 <= window <= 1.8 * (last + 1)
+        last = top
+    assert last >= 5000
+
+
 def test_secrets_are_removed_and_other_ids_stay(spark, docs, rows, empty):
     # Made up for the test; neither is a credential.
     key, commit = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b", "2c26b46b68ffc68ff99b453c1d30413413422d70"
