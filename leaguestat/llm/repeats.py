@@ -3,13 +3,17 @@
 Every string of LENGTH bytes that also starts in a document with a smaller
 doc_id is removed.  Neighbouring strings that share their smallest GRAM-byte
 hash travel together as one passage, to the task that this hash names, so
-equal strings always meet and each is sent once.  There, passages that are
-copies of each other count as one.  Stretches that different passages share
-are put in suffix order, where equal strings stand side by side.
+equal strings always meet and each is sent once.  Copies of a passage are folded
+before they are sent: all but those of the smallest doc_id are known to repeat
+it.  In the task, passages that are still copies of each other count as one.
+Stretches that different passages share are put in suffix order, where equal
+strings stand side by side.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -33,13 +37,16 @@ def _pack(*arrays: np.ndarray) -> bytes:
     return zstandard.compress(b"".join(a.tobytes() for a in arrays), 7)
 
 
-def passages(part: texts.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(key, text number, start, strings) of the slice's passages; a passage of n strings has n + LENGTH - 1 bytes."""
+def passages(part: texts.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(key, content, text number, start, strings) of the slice's passages.
+
+    A passage of n strings has n + LENGTH - 1 bytes; ``content`` is their hash.
+    """
     data, offsets = part.data, part.offsets
     if len(data) < LENGTH:
-        return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
-    at = np.arange(len(data) - GRAM + 1)
-    least, width, grams = texts.span_hashes(texts.prefix_sums(data), at, at + GRAM), 1, LENGTH - GRAM + 1
+        return (*[np.zeros(0, np.uint64)] * 2, *[np.zeros(0, np.int64)] * 3)
+    at, sums = np.arange(len(data) - GRAM + 1), texts.prefix_sums(data)
+    least, width, grams = texts.span_hashes(sums, at, at + GRAM), 1, LENGTH - GRAM + 1
     while 2 * width <= grams:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
@@ -48,10 +55,12 @@ def passages(part: texts.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     start = _spread(offsets[:-1], count)
     owner = np.repeat(np.arange(len(count)), count)
     if not len(start):
-        return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
+        return (*[np.zeros(0, np.uint64)] * 2, *[np.zeros(0, np.int64)] * 3)
     key = least[start]
     new = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | (owner[1:] != owner[:-1]))))
-    return key[new], owner[new], start[new], np.diff(np.append(new, len(start)))
+    strings = np.diff(np.append(new, len(start)))
+    content = texts.span_hashes(sums, start[new], start[new] + strings + LENGTH - 1)
+    return key[new], content, owner[new], start[new], strings
 
 
 def _edges(count: np.ndarray) -> np.ndarray:
@@ -122,43 +131,63 @@ def first_owners(data: np.ndarray, strings: np.ndarray, docs: np.ndarray) -> np.
     return first[_spread(_edges(strings[one])[copy_of], strings)]
 
 
+def deal(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """(bucket, packed): the passages of (doc_id, text) batches for the tasks that compare them.
+
+    Of the copies in one slice of texts only those of the smallest doc_id are
+    sent.  The spans of the others travel along, spread over all buckets.
+    """
+    for batch in batches:
+        ids = batch.column("doc_id").to_numpy()
+        column = batch.column("text")
+        for part in texts.text_slices(column, 4 * texts.SLICE_BYTES):
+            found = []
+            for piece in texts.text_slices(column.slice(part.first, part.last - part.first)):
+                key, content, text, start, strings = passages(piece)
+                found.append((key, content, text + piece.first, start + part.offsets[piece.first], strings))
+            key, content, text, start, strings = map(np.concatenate, zip(*found))
+            docs, begin = ids[part.first + text], start - part.offsets[text]
+            copy_of = np.unique(content, return_inverse=True)[1]
+            least = np.full(len(content), np.iinfo(np.int64).max)
+            np.minimum.at(least, copy_of, docs)
+            copies = docs > least[copy_of]
+            joins = copies[1:] & copies[:-1] & (text[1:] == text[:-1])
+            opens = np.flatnonzero(copies & ~np.append(False, joins)[:len(copies)])
+            closes = np.flatnonzero(copies & ~np.append(joins, False)[:len(copies)])
+            spans = np.stack([docs[opens], begin[opens], begin[closes] + strings[closes] + LENGTH - 1], 1)
+            sent = np.flatnonzero(~copies)
+            bucket = (key[sent] % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            found, cut = np.unique(bucket[order], return_index=True)
+            packed = []
+            dealt = np.split(sent[order], cut[1:]) if len(order) else []
+            for number, rows in enumerate(dealt):
+                bytes_ = part.data[_spread(start[rows], strings[rows] + LENGTH - 1)]
+                own = spans[number::len(dealt)]
+                packed.append(_pack(np.array([len(rows), len(own)]), own, np.diff(docs[rows], prepend=0),
+                                    begin[rows].astype(np.int32), strings[rows].astype(np.int32), bytes_))
+            yield pa.record_batch({"bucket": found, "packed": pa.array(packed, pa.binary())})
+
+
+def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(spans, doc_id, start, strings, bytes) that ``deal`` packed; spans are rows of doc_id, first, last."""
+    raw = zstandard.decompress(packed)
+    count, known = np.frombuffer(raw, np.int64, 2).tolist()
+    at = 16 + 24 * known
+    return (np.frombuffer(raw, np.int64, 3 * known, 16).reshape(-1, 3), np.cumsum(np.frombuffer(raw, np.int64, count, at)),
+            np.frombuffer(raw, np.int32, count, at + 8 * count).astype(np.int64),
+            np.frombuffer(raw, np.int32, count, at + 12 * count).astype(np.int64),
+            np.frombuffer(raw, np.uint8, -1, at + 16 * count))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, first, last): byte spans that repeat a smaller doc_id; they may overlap."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     buckets = max(parts, -(-total // TASK_BYTES))
 
-    def deal(batches):
-        for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
-            column = batch.column("text")
-            for part in texts.text_slices(column, 4 * texts.SLICE_BYTES):
-                found = []
-                for piece in texts.text_slices(column.slice(part.first, part.last - part.first)):
-                    key, text, start, strings = passages(piece)
-                    found.append((key, text + piece.first, start + part.offsets[piece.first], strings))
-                key, text, start, strings = map(np.concatenate, zip(*found))
-                bucket = (key % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                found, cut = np.unique(bucket[order], return_index=True)
-                packed = []
-                for rows in np.split(order, cut[1:]) if len(order) else []:
-                    bytes_ = part.data[_spread(start[rows], strings[rows] + LENGTH - 1)]
-                    owner = text[rows]
-                    packed.append(_pack(np.array([len(rows)]), np.diff(ids[part.first + owner], prepend=0),
-                                        (start[rows] - part.offsets[owner]).astype(np.int32), strings[rows].astype(np.int32), bytes_))
-                yield pa.record_batch({"bucket": found, "packed": pa.array(packed, pa.binary())})
-
     def compare(table: pa.Table) -> pa.Table:
-        columns = [[], [], [], []]
-        for packed in table.column("packed"):
-            raw = zstandard.decompress(packed.as_py())
-            count = int(np.frombuffer(raw, np.int64, 1)[0])
-            columns[0].append(np.cumsum(np.frombuffer(raw, np.int64, count, 8)))
-            columns[1].append(np.frombuffer(raw, np.int32, count, 8 + 8 * count).astype(np.int64))
-            columns[2].append(np.frombuffer(raw, np.int32, count, 8 + 12 * count).astype(np.int64))
-            columns[3].append(np.frombuffer(raw, np.uint8, -1, 8 + 16 * count))
-        ids, start, strings, data = map(np.concatenate, columns)
+        known, ids, start, strings, data = map(np.concatenate, zip(*[unpack(p.as_py()) for p in table.column("packed")]))
         repeated = first_owners(data, strings, ids) < np.repeat(ids, strings)
         edges = np.concatenate(([0], np.cumsum(strings)))[:-1]
         opens = repeated & ~np.append(False, repeated[:-1])
@@ -167,12 +196,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         closes[edges[1:] - 1] = repeated[edges[1:] - 1]
         begin, stop = np.flatnonzero(opens), np.flatnonzero(closes)
         row = np.searchsorted(edges, begin, "right") - 1
-        return pa.table({"doc_id": ids[row], "first": start[row] + begin - edges[row],
-                         "last": start[row] + stop - edges[row] + LENGTH})
+        return pa.table({"doc_id": np.append(known[:, 0], ids[row]),
+                         "first": np.append(known[:, 1], start[row] + begin - edges[row]),
+                         "last": np.append(known[:, 2], start[row] + stop - edges[row] + LENGTH)})
 
     return (docs.filter(F.col("doc_id").isNotNull())
             .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .mapInArrow(deal, "bucket long, packed binary")
+            .mapInArrow(lambda batches: deal(batches, buckets), "bucket long, packed binary")
             .groupBy("bucket").applyInArrow(compare, "doc_id long, first long, last long"))
 
 

@@ -106,7 +106,7 @@ def test_passages_match_a_plain_search(spark, docs, rows, empty, monkeypatch):
     assert decontamination.find_passages(empty, table).count() == 0
 
 
-def test_repeats_match_a_plain_search(docs, rows, empty):
+def without_repeats(rows) -> dict:
     seen, expected = {}, {}
     for k, text in rows:
         data = (text or "").encode()
@@ -115,9 +115,28 @@ def test_repeats_match_a_plain_search(docs, rows, empty):
             if seen.setdefault(data[at:at + 50], k) < k:
                 gone[at:at + 50] = True
         expected[k] = (len(data), int(gone.sum()), np.frombuffer(data, np.uint8)[~gone].tobytes())
-    found = {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect()}
-    assert found == expected
+    return expected
+
+
+def test_repeats_match_a_plain_search(spark, docs, rows, empty):
+    def found(table):
+        return {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in repeats.remove_repeats(table).collect()}
+
+    assert found(docs) == without_repeats(rows)
     assert repeats.remove_repeats(empty).count() == 0
+    common, whole = prose(30), prose(80)  # a passage of most texts, and a text with many copies
+    many = [(k, whole if k % 3 == 0 else f"{prose(k % 17)} {common} {prose(9)} {common[k % 50:]}") for k in range(90)]
+    assert found(spark.createDataFrame(many[::-1], "doc_id long, text string").coalesce(2)) == without_repeats(many)
+
+
+def test_copies_are_folded_before_they_meet():
+    text = prose(200)
+
+    def sent(copies: int) -> int:
+        batch = pa.record_batch({"doc_id": pa.array(range(copies), pa.int64()), "text": pa.array([text] * copies)})
+        return sum(len(repeats.unpack(p.as_py())[1]) for dealt in repeats.deal(iter([batch]), 4) for p in dealt.column("packed"))
+
+    assert sent(500) == sent(1) > 0
 
 
 def test_suffix_order_matches_sorting():
