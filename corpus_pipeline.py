@@ -17,6 +17,7 @@ from leaguestat.llm import decontamination, near_copies, secrets, tokens, toxici
 from leaguestat.session import new_run_dir
 
 LEAST_TOXIC = 0.3
+PERCENT_ALIKE = 80
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-copies, the one with the smallest id."""
-    dropped = near_copies.group_near_copies(docs).filter(~F.col("kept")).select("doc_id").distinct()
+    dropped = near_copies.group_near_copies(docs, PERCENT_ALIKE).filter(~F.col("kept")).select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -1,12 +1,12 @@
 """Groups of near-copies among all documents, confirmed on whole texts.
 
 A text's set holds its distinct runs of five words.  Candidates come from a
-Hamming join over MinHash signatures of ``SYMBOLS`` b-bit symbols.  The
-signature is split into ``CHUNKS`` chunks; two signatures that differ in
-fewer than 2 * CHUNKS symbols differ in at most one symbol of some chunk
-(pigeonhole), so each chunk is indexed once for every symbol that may be
-wrong, leaving that symbol out.  Texts as alike as the threshold miss every
-such key with a chance below 1 in 30,000.
+Hamming join over MinHash signatures of b-bit symbols.  The signature is split
+into chunks; two signatures that differ in fewer than twice as many symbols as
+there are chunks differ in at most one symbol of some chunk (pigeonhole), so
+each chunk is indexed once for every symbol that may be wrong, leaving that
+symbol out.  The lower the threshold, the more chunks there are: texts as alike
+as the threshold miss every such key with a chance below 1 in MISSED_ONE_IN.
 
 Texts with equal sets are folded into one before the join, and the texts of a
 bucket are tied to its smallest id instead of to each other, so a group of any
@@ -17,6 +17,8 @@ size, and only links that confirm count.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +30,22 @@ from leaguestat.session import shared_dir
 
 SHINGLE_WORDS = 5
 PERCENT_ALIKE = 85
-CHUNKS = 7
+MISSED_ONE_IN = 30_000
 CHUNK_SYMBOLS = 6
-SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 SYMBOL_BITS = 16
 BLOCK_SHINGLES = 1_000_000  # shingles of one gathering that a task holds, give or take a text
 
-MULTIPLIERS = texts.mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
+
+def count_chunks(percent: int) -> int:
+    """Chunks that a signature needs for texts ``percent`` alike."""
+    same = percent / 100
+    missed = 1 - same ** CHUNK_SYMBOLS - CHUNK_SYMBOLS * same ** (CHUNK_SYMBOLS - 1) * (1 - same)
+    return math.ceil(math.log(MISSED_ONE_IN) / -math.log(missed)) if missed > 0 else 1
+
+
+def multipliers(count: int) -> np.ndarray:
+    """Odd numbers, each of which makes another hash function."""
+    return texts.mix(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def shingle_sets(part: texts.Slice) -> list[np.ndarray]:
@@ -55,30 +66,32 @@ def shingle_sets(part: texts.Slice) -> list[np.ndarray]:
     return sets
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """SYMBOL_BITS bits of the smallest of the shingles' hashes, under each of SYMBOLS hash functions."""
-    least = np.full(SYMBOLS, np.iinfo(np.uint64).max, np.uint64)
+def signature(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """SYMBOL_BITS bits of the smallest of the shingles' hashes, under the hash function of each factor."""
+    least = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
     for first in range(0, len(shingles), 4096):
-        np.minimum(least, (shingles[first:first + 4096, None] * MULTIPLIERS).min(0), out=least)
+        np.minimum(least, (shingles[first:first + 4096, None] * factors).min(0), out=least)
     return (texts.mix(least) >> np.uint64(64 - SYMBOL_BITS)).astype(np.int32)
 
 
-def sketch(docs: DataFrame) -> DataFrame:
+def sketch(docs: DataFrame, chunks: int) -> DataFrame:
     """(doc_id, n_shingles, set_a, set_b, signature): two hashes stand for the whole set."""
+    factors = multipliers(chunks * CHUNK_SYMBOLS)
+
     def run(part: texts.Slice, _: pa.Array) -> list:
         sets = shingle_sets(part)
         totals = [np.array([texts.mix(s + salt).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
-                  for salt in MULTIPLIERS[:2]]
-        symbols = pa.FixedSizeListArray.from_arrays(np.concatenate([signature(s) for s in sets]), SYMBOLS)
+                  for salt in factors[:2]]
+        symbols = pa.FixedSizeListArray.from_arrays(np.concatenate([signature(s, factors) for s in sets]), len(factors))
         return [np.array([len(s) for s in sets], np.int64), *totals, symbols.cast(pa.list_(pa.int32()))]
 
     return texts.map_texts(docs, ["doc_id"], "n_shingles long, set_a long, set_b long, signature array<int>", run)
 
 
-def candidate_ties(signatures: DataFrame) -> DataFrame:
+def candidate_ties(signatures: DataFrame, chunks: int) -> DataFrame:
     """(src, dst): each document tied to the smallest id of every bucket it is in."""
     keys = []
-    for chunk in range(CHUNKS):
+    for chunk in range(chunks):
         symbols = [F.col("signature")[chunk * CHUNK_SYMBOLS + k] for k in range(CHUNK_SYMBOLS)]
         for wrong in range(CHUNK_SYMBOLS):
             kept = symbols[:wrong] + symbols[wrong + 1:]
@@ -90,7 +103,7 @@ def candidate_ties(signatures: DataFrame) -> DataFrame:
             .select(F.col("doc_id").alias("src"), "dst").distinct())
 
 
-def confirmed_links(ids: np.ndarray, sides: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def confirmed_links(ids: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Positions of linked texts, enough of them to join all that are linked.
 
     ``sides`` 0 and 1 compare across only; a single side compares within.
@@ -111,7 +124,7 @@ def confirmed_links(ids: np.ndarray, sides: np.ndarray, sets: list[np.ndarray])
         marked[own] = 1
         both = np.add.reduceat(marked[codes[bounds[first]:]], bounds[first:-1] - bounds[first])
         marked[own] = 0
-        alike = 100 * both >= PERCENT_ALIKE * (sizes[k] + sizes[first:] - both)
+        alike = 100 * both >= percent * (sizes[k] + sizes[first:] - both)
         for other in np.flatnonzero(alike) + first:
             if group[other] != group[k]:
                 group[group == group[other]] = group[k]
@@ -119,7 +132,7 @@ def confirmed_links(ids: np.ndarray, sides: np.ndarray, sets: list[np.ndarray])
     return links
 
 
-def confirm(docs: DataFrame, gathered: DataFrame) -> DataFrame:
+def confirm(docs: DataFrame, gathered: DataFrame, percent: int) -> DataFrame:
     """(src, dst) links between texts of one gathering, checked on full sets.
 
     ``gathered`` has doc_id, n_shingles and family.  A family too large for
@@ -133,7 +146,7 @@ def confirm(docs: DataFrame, gathered: DataFrame) -> DataFrame:
         ids = table.column("doc_id")
         block = table.column("block").to_numpy()
         rank = np.argsort(np.argsort(ids.to_numpy(zero_copy_only=False), kind="stable"))
-        links = confirmed_links(rank, (block != block.min()).astype(int), sets)
+        links = confirmed_links(rank, (block != block.min()).astype(int), sets, percent)
         return pa.table({"src": ids.take(pa.array([a for a, _ in links], pa.int64())),
                          "dst": ids.take(pa.array([b for _, b in links], pa.int64()))})
 
@@ -148,25 +161,27 @@ def confirm(docs: DataFrame, gathered: DataFrame) -> DataFrame:
             .groupBy("family", "low", "high").applyInArrow(run, f"src {id_type}, dst {id_type}"))
 
 
-def group_near_copies(docs: DataFrame) -> DataFrame:
+def group_near_copies(docs: DataFrame, percent: int = PERCENT_ALIKE) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
 
+    Texts are linked when their sets are at least ``percent`` % alike (Jaccard).
     ``component_id`` is the smallest doc_id that links lead to.  Texts without
     words, null texts and rows without a doc_id are linked with nothing; the
     latter have no component and are kept.  Repeated rows share a component.
     """
     shared_dir(docs.sparkSession)
-    sketches = sketch(docs).checkpoint(eager=True)
+    chunks = count_chunks(percent)
+    sketches = sketch(docs, chunks).checkpoint(eager=True)
     set_key = ["n_shingles", "set_a", "set_b"]
     linkable = sketches.filter((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     # Equal sets are one class, named by its smallest id.
     classes = linkable.groupBy(*set_key).agg(F.min(F.struct("doc_id", "signature")).alias("first")).select(
         *set_key, F.col("first.doc_id").alias("class_id"), F.col("first.signature").alias("signature"))
     classes = classes.checkpoint(eager=True)
-    ties = candidate_ties(classes.select(F.col("class_id").alias("doc_id"), "signature"))
+    ties = candidate_ties(classes.select(F.col("class_id").alias("doc_id"), "signature"), chunks)
     families = connected_components(ties).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
     sizes = classes.select(F.col("class_id").alias("doc_id"), "n_shingles")
-    linked = connected_components(confirm(docs, families.join(sizes, "doc_id")))
+    linked = connected_components(confirm(docs, families.join(sizes, "doc_id"), percent))
     named = classes.drop("signature").join(
         linked.select(F.col("node").alias("class_id"), "component"), "class_id", "left").select(
         *set_key, F.coalesce("component", "class_id").alias("component_id"))

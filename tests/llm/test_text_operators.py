@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from leaguestat.llm import (decontamination, dialogues, licences, near_copies, quality, repeats, secrets, texts, tokens,
                             toxicity)
 from leaguestat.llm.fingerprints import containment, fingerprint
@@ -71,6 +72,18 @@ def test_near_copies_match_all_pairs(docs, rows, empty):
     assert near_copies.group_near_copies(empty).count() == 0
 
 
+def test_corpus_keeps_one_of_texts_four_fifths_alike(spark):
+    words = [f"w{k}" for k in range(204)]
+    edited = words[:50] + ["x"] + words[51:100] + ["y"] + words[101:150] + ["z"] + words[151:190] + ["v"] + words[191:]
+    one, other = " ".join(words), " ".join(edited)
+    both = len(shingles(one) & shingles(other)) / len(shingles(one) | shingles(other))
+    assert 0.8 <= both < 0.85
+    table = spark.createDataFrame([(1, one), (2, other)], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, table, "").collect()] == [1]
+    assert near_copies.group_near_copies(table).filter("kept").count() == 2
+    assert (near_copies.count_chunks(85), near_copies.count_chunks(80)) == (7, 10)
+
+
 def test_blocks_of_a_family_link_across(monkeypatch, docs):
     whole = sorted(near_copies.group_near_copies(docs).collect())
     monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", 60)
