@@ -1,6 +1,7 @@
 """Secrets left in documents: candidates by pattern, false alarms removed by a random forest.
 
-A candidate is a run of 16 or more key characters with a digit in it.  The
+A candidate is a run of 16 or more key characters with a digit in it, or any value
+of six or more characters assigned to a name with a secret word in it.  The
 forest looks at its length, how it passes between letters, digits and cases,
 how much of it dictionary words cover, the document's path and the words next
 to it.  It is trained from labelled findings: reviewed ones, or
@@ -19,6 +20,13 @@ from pyspark.sql import functions as F
 KEY_RUN = r"[A-Za-z0-9_+/.\-]{16,}={0,2}"
 #: The same with a digit, tried only where a run begins.
 HAS_CANDIDATE = r"(?<![A-Za-z0-9_+/.\-])(?=[A-Za-z_+/.\-]*+[0-9])[A-Za-z0-9_+/.\-]{16}"
+#: A name with a secret word and its sign, then the value: quoted, or up to white space.
+ASSIGNED = (
+    r"(?i)((?:key|token|secret|passw|pwd|auth|credential|bearer)[\w\-]*+[\"'\]]{0,2}\s{0,3}(?:=>|:=|==?|:)\s{0,3}"
+    r"(?:(?:bearer|basic)\s+)?+[\"'`]?+)"
+    r"((?<=\")[^\s\"][^\"\p{Cntrl}]{5,}(?=\")|(?<=')[^\s'][^'\p{Cntrl}]{5,}(?=')|(?<=`)[^\s`][^`\p{Cntrl}]{5,}(?=`)"
+    r"|(?<=[\"'`])[^\s\"'`]{6,}(?=\s|$)"
+    r"|(?<![\"'`])(?![\w\-]*+\s+[=:])[^\s\"'`\p{Cntrl}][^\s\p{Cntrl}]{4,}[^\s\p{Cntrl}\"'`,;.)\]}])")
 #: Words that make up names, placeholders and paths rather than keys.
 DICTIONARY = (
     "access", "account", "api", "build", "change", "client", "com", "config", "data", "default", "demo", "dummy",
@@ -29,11 +37,26 @@ SECRET_WORDS = r"(?i)key|token|secret|passw|pwd|auth|credential|bearer"
 OTHER_ID_WORDS = r"(?i)commit|sha\d|md5|checksum|digest|hash|uuid|order|phone|tel|card|isbn|version|build"
 EXAMPLE_PATHS = r"(?i)test|example|sample|fixture|mock|doc"
 FEATURES = ("length", "digits", "capitals", "digit_turns", "case_turns", "common_pairs", "variety", "covered",
-            "hexadecimal", "parts", "example_path", "assigned", "secret_word", "other_id_word")
+            "hexadecimal", "parts", "example_path", "assigned", "secret_word", "other_id_word", "symbols", "spaces", "code",
+            "password_word")
 LEAST_SCORE = 0.5
 EXAMPLES = 6000
 
 
+def _assigned_values(docs: DataFrame) -> DataFrame:
+    """The candidates of (doc_id, path, text) that are assigned to a name with a secret word."""
+    # Every second piece is a value.
+    marked = F.regexp_replace(F.translate("text", "\u0001", "?"), F.lit(ASSIGNED), F.lit("$1\u0001$2\u0001"))
+    pieces = docs.filter(F.col("text").rlike(ASSIGNED)).select("doc_id", "path", F.split(marked, "\u0001").alias("pieces"))
+    counted = pieces.withColumn("spaces", F.transform("pieces", lambda piece: F.regexp_count(piece, F.lit(r"\s+"))))
+    values = counted.select("doc_id", "path", "pieces", "spaces", F.posexplode("pieces").alias("n", "finding")).filter("n % 2 = 1")
+    word = F.aggregate(F.slice("spaces", F.lit(1), F.col("n")), F.lit(0), lambda total, k: total + k)
+    near = F.regexp_extract(F.right(F.get("pieces", F.col("n") - 1), F.lit(200)), r"(?:\S+\s+){0,2}\S*$", 0)
+    # Key runs with a digit are candidates already.
+    return values.filter(~(F.col("finding").rlike(f"^{KEY_RUN}$") & F.col("finding").rlike("[0-9]"))).select(
+        "doc_id", "path", word.alias("word"), F.regexp_replace(near, r"\s+", " ").alias("before"), "finding")
+
+
 def find_candidates(docs: DataFrame, path: str | None = "source") -> DataFrame:
     """(doc_id, path, word, before, finding): every candidate of every text, with the words before it.
 
@@ -41,8 +64,8 @@ def find_candidates(docs: DataFrame, path: str | None = "source") -> DataFrame:
     and empty texts have no candidates; a null path reads as empty.
     """
     where = F.coalesce(F.col(path).cast("string"), F.lit("")) if path in docs.columns else F.lit("")
-    likely = docs.select("doc_id", where.alias("path"), F.col("text").cast("string").alias("text")).filter(
-        F.col("text").rlike(HAS_CANDIDATE))
+    whole = docs.select("doc_id", where.alias("path"), F.col("text").cast("string").alias("text"))
+    likely = whole.filter(F.col("text").rlike(HAS_CANDIDATE))
     words = likely.withColumn("words", F.split("text", r"\s+")).select(
         "doc_id", "path", "words", F.posexplode("words").alias("word", "written"))
     near = F.concat_ws(" ", F.get("words", F.col("word") - 2), F.get("words", F.col("word") - 1))
@@ -51,7 +74,7 @@ def find_candidates(docs: DataFrame, path: str | None = "source") -> DataFrame:
                     F.explode(F.regexp_extract_all("written", F.lit(KEY_RUN), F.lit(0))).alias("finding"))
             .filter(F.col("finding").rlike("[0-9]")))
     before = F.concat_ws(" ", "near", F.expr("substring(written, 1, locate(finding, written) - 1)"))
-    return runs.select("doc_id", "path", "word", before.alias("before"), "finding")
+    return runs.select("doc_id", "path", "word", before.alias("before"), "finding").unionByName(_assigned_values(whole))
 
 
 def _share(text: str, pattern: str) -> Column:
@@ -77,6 +100,10 @@ def with_features(findings: DataFrame) -> DataFrame:
         "assigned": flag("before", r"[=:]\s*[\"']?$"),
         "secret_word": flag("before", SECRET_WORDS),
         "other_id_word": flag("before", OTHER_ID_WORDS),
+        "symbols": _share("finding", r"[^\w\s/.\-]"),
+        "spaces": _share("finding", r"\s"),
+        "code": flag("finding", r"\w[(\[]|^[<{$%]|[a-z]\.[a-z]"),
+        "password_word": flag("before", "(?i)passw|pwd"),
     })
 
 
@@ -91,6 +118,11 @@ def example_findings(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
     turn = lambda salt, *values: F.element_at(F.array(*[F.lit(v) for v in values]),
                                               (F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(values))) + 1).cast("int"))
     named = turn("name", 'token = "', "api_key=", 'secret: "', "password = ", "auth_token: ", 'key="')
+    login = turn("login", 'password = "', "password: ", "passwd=", "pwd: '", 'DB_PASSWORD="', "password=", 'secret = "')
+    asked = turn("asked", "author: ", "password: ", "keyword: ", "token = ", "key: ", 'secret = "', 'password = "', "auth: ")
+    common = turn("common", "hunter", "Dragon", "summer", "Purple", "monkey", "Winter", "sunshine", "coffee", "Tiger")
+    sign = turn("sign", "!", "@", "$", "#", "%", "-", "&", "*")
+    number = F.pmod(F.xxhash64("id"), F.lit(997)).cast("string")
     plain = turn("word", "see ", "from the ", "id ", "and ", "file ", "")
     kinds = [  # finding, words before it, label
         (F.substring(digest, 1, 40), named, 1),
@@ -106,6 +138,19 @@ def example_findings(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
                   F.lit("mail.example.com")), plain, 0),
         (F.concat_ws("-", F.substring(digest, 1, 8), F.substring(digest, 9, 4), F.substring(digest, 13, 4),
                      F.substring(digest, 17, 12)), turn("uuid", "uuid ", "order ", "id: "), 0),
+        (F.concat(common, number, sign, F.substring(mixed, 1, 3)), login, 1),
+        (F.concat(F.substring(mixed, 1, 4), sign, F.substring(mixed, 5, 5)), login, 1),
+        (F.concat(common, sign, turn("second", "Horse", "river", "Stone", "cloud"), sign), login, 1),
+        (F.concat(common, number), login, 1),
+        (F.translate(F.substring(mixed, 1, 24), "0123456789", "qZxKvWjYpR"), named, 1),
+        (turn("value", "required", "optional", "Jonathan", "password", "undefined", "important", "disabled", "function",
+              "Elizabeth", "string", "nothing", "changed", "always", "Williams", "primary", "between"), asked, 0),
+        (F.concat(turn("call", "get_token(", 'os.environ["', "config.get('", "self.", "${", "<your-", "request.form["),
+                  turn("name2", "token", "DB_PASSWORD", "user_key", "secret", "password"), turn("end", ")", "]", "}", ">", "")),
+         asked, 0),
+        (F.concat_ws(" ", turn("ask", "Enter", "Please give", "This is", "Forgot"), turn("whose", "your", "the", "a new"),
+                     turn("what", "password", "key for the door", "name of the author", "token")), asked, 0),
+        (F.concat(number, turn("unit", "-01-05", "00000", ".5000", ",000,000")), turn("count", "key: ", "token = ", "tokens: "), 0),
     ]
     made = F.array(*[F.struct(f.alias("finding"), b.alias("before"), F.lit(y).alias("label")) for f, b, y in kinds])
     return spark.range(rows).select(

@@ -219,6 +219,20 @@ def test_secrets_are_removed_and_other_ids_stay(spark, docs, rows, empty):
     assert secrets.find_secrets(empty, model).count() == 0
 
 
+def test_assigned_passwords_are_removed_and_plain_values_stay(spark):
+    # Made up for the test; none is a credential.
+    secret = ['password = "hunter2-Xy9"', "pwd: 'S3cr!t@home'", "login with password=Blue$Horse! now",
+              'api_key = "QwErTyUiOpAsDfGhJkLzXcVb"', '{"user": "bo", "password": "k9#Lm2$x"}']
+    values = ["hunter2-Xy9", "S3cr!t@home", "Blue$Horse!", "QwErTyUiOpAsDfGhJkLzXcVb", "k9#Lm2$x"]
+    plain = ["author: Jonathan wrote this", "password: required", "token = get_token()", 'key: "the name of the author"']
+    table = spark.createDataFrame(list(enumerate(secret + plain)), "doc_id long, text string")
+    model = secrets.train(secrets.example_findings(spark))
+    places = {r.doc_id: (r.word, r.finding) for r in secrets.find_candidates(table).collect()}
+    assert [places[k] for k in range(5)] == list(zip([2, 1, 2, 2, 3], values))
+    clean = {r.doc_id: r.text for r in secrets.remove_secrets(table, model).collect()}
+    assert clean == dict(enumerate([t.replace(v, "[removed]") for t, v in zip(secret, values)] + plain))
+
+
 def test_dialogue_from_each_side(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 70, "ann", "Bye"), (1, 70, "ann", "Bye"),
              (2, 0, "system", "alone"), (None, 0, "ann", "lost"), (3, None, "cy", "é")]
