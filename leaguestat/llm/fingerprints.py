@@ -4,6 +4,11 @@ A text's fingerprint keeps every five-word shingle hash below a fixed fraction
 of the hash range.  It grows with the text, so the share of a short text
 that a very long one contains can be read from the two fingerprints alone,
 and the fingerprint of joined texts is the union of theirs.
+
+Half of all hashes are kept, so n different shingles have none below the limit
+with a chance of 1 in 2 ** n: under 1 in 1,000 from 14 words on.  The share of a
+shorter text can be unknown.  A share of one half has a standard error of 0.05
+for a text of 100 words.
 """
 
 from __future__ import annotations
@@ -12,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-KEPT_ONE_IN = 8
+KEPT_ONE_IN = 2
 LIMIT = -(1 << 63) + (1 << 64) // KEPT_ONE_IN
 
 
@@ -38,10 +43,16 @@ def _kept_hashes(words: Column) -> Column:
 
 
 def containment(one: str | Column, other: str | Column) -> Column:
-    """Share of the smaller fingerprint that the other holds, 0 to 1; two empty ones are alike."""
+    """Share of the smaller fingerprint that the other holds, 0 to 1; two empty ones are alike.
+
+    Null if it cannot be told: a hash above the limit is kept only for want of
+    lower ones, so its absence from the other fingerprint says nothing.
+    """
     one, other = (F.col(x) if isinstance(x, str) else x for x in (one, other))
     smaller = F.least(F.size(one), F.size(other))
-    return F.when(smaller > 0, F.size(F.array_intersect(one, other)) / smaller).otherwise(
+    unknown = (F.greatest(F.get(one, F.lit(0)), F.get(other, F.lit(0))) >= LIMIT) & ~F.arrays_overlap(one, other)
+    return F.when((smaller > 0) & unknown, F.lit(None)).when(
+        smaller > 0, F.size(F.array_intersect(one, other)) / smaller).otherwise(
         (F.size(one) == F.size(other)).cast("double"))
 
 

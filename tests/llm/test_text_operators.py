@@ -180,6 +180,17 @@ def test_fingerprints_of_equal_and_nested_texts(spark, docs):
     assert near.held > 0.97 and near.apart < 0.2
 
 
+@pytest.mark.parametrize("words, told", [(10, 0.9), (20, 0.99)])
+def test_short_texts_inside_a_long_one(spark, words, told):
+    long = prose(4000)
+    parts = [(" ".join(long.split()[k:k + words]),) for k in range(0, 3900, 13)]
+    whole = spark.createDataFrame([(long,)], "long string").select(fingerprint("long").alias("whole"))
+    near = [r.near for r in spark.createDataFrame(parts, "part string").crossJoin(whole).select(
+        containment(fingerprint("part"), "whole").alias("near")).collect()]
+    assert {n for n in near if n is not None} == {1.0}
+    assert sum(n is not None for n in near) >= told * len(near)
+
+
 def test_licence_notices_inside_other_text(spark, empty):
     notices = spark.createDataFrame(licences.NOTICES, "licence string, text string")
     made = [(k, prose(k * 7) + " " + text + " " + prose(30)) for k, (_, text) in enumerate(licences.NOTICES)]
