@@ -124,6 +124,11 @@ def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(total)
 
 
+def arrow_type(table: DataFrame, column: str) -> pa.DataType:
+    """The Arrow type of a column, as Python tasks get it."""
+    return table.select(column).limit(0).toArrow().schema.field(column).type
+
+
 def map_texts(docs: DataFrame, keep: list[str], added: str, function: Callable[[Slice, pa.Array], list]) -> DataFrame:
     """The columns ``keep`` of ``docs`` with new ones worked out from whole texts.
 
