@@ -49,7 +49,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """(doc_id, ids): the token ids of every document."""
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return tokens.encode_documents(docs, rank_file).select("doc_id", "ids")
+    return tokens.encode_documents(docs, rank_file, decode=False)
 
 
 STAGES = [

@@ -95,9 +95,20 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(rise, out=rise), np.cumprod(fall, out=fall)
 
 
+def _table_size(length: int) -> int:
+    """Texts of an ordinary slice share one table; longer ones share one per doubling."""
+    return SLICE_BYTES + 1 if length <= SLICE_BYTES else 1 << length.bit_length()
+
+
+def free_memory() -> None:
+    """Leave nothing behind in a Python worker, which goes on to other stages."""
+    _powers.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
 def prefix_sums(data: np.ndarray) -> np.ndarray:
     """Running hash of a byte array, from which any span's hash follows."""
-    rise, _ = _powers(1 << max(22, int(len(data)).bit_length()))
+    rise, _ = _powers(_table_size(len(data)))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.multiply(BYTE_CODES[data], rise[:len(data)], out=sums[1:])
     np.cumsum(sums[1:], out=sums[1:])
@@ -106,7 +117,7 @@ def prefix_sums(data: np.ndarray) -> np.ndarray:
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the spans; equal bytes give equal hashes wherever they stand."""
-    _, fall = _powers(1 << max(22, int(len(sums) - 1).bit_length()))
+    _, fall = _powers(_table_size(len(sums) - 1))
     return mix((sums[ends] - sums[starts]) * fall[starts])
 
 
@@ -129,22 +140,27 @@ def arrow_type(table: DataFrame, column: str) -> pa.DataType:
     return table.select(column).limit(0).toArrow().schema.field(column).type
 
 
-def map_texts(docs: DataFrame, keep: list[str], added: str, function: Callable[[Slice, pa.Array], list]) -> DataFrame:
+def map_texts(docs: DataFrame, keep: list[str], added: str, function: Callable[[Slice, pa.Array], list] | None = None,
+              start: Callable[[], Callable[[Slice, pa.Array], list]] | None = None) -> DataFrame:
     """The columns ``keep`` of ``docs`` with new ones worked out from whole texts.
 
     ``added`` declares the new columns.  ``function`` gets a slice of texts, and
-    the same texts as an Arrow array, and returns one array per new column.
+    the same texts as an Arrow array, and returns one array per new column.  If
+    it has to remember things, give ``start`` instead, which makes it anew for
+    each task.
     """
     new = T._parse_datatype_string(added).fields
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in [*(docs.schema[c] for c in keep), *new]])
     names, width = schema.names, len(keep)
 
     def run(batches):
+        work = start() if start else function
         for batch in batches:
             text = batch.column(width)
             for part in text_slices(text):
                 rows = batch.slice(part.first, part.last - part.first)
-                results = [pa.array(x) if isinstance(x, np.ndarray) else x for x in function(part, rows.column(width))]
+                results = [pa.array(x) if isinstance(x, np.ndarray) else x for x in work(part, rows.column(width))]
                 yield pa.RecordBatch.from_arrays([*rows.columns[:width], *results], names)
+        free_memory()
 
     return docs.select(*keep, F.col("text").cast("string").alias("_whole_text")).mapInArrow(run, schema)

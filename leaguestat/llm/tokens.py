@@ -13,7 +13,6 @@ import base64
 import os
 import struct
 from collections.abc import Iterable
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -111,27 +110,27 @@ class Codec:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
+def encode_documents(docs: DataFrame, rank_file: str, decode: bool = True) -> DataFrame:
     """(doc_id, ids, decoded) for every document: its token ids and the bytes they stand for.
 
     A null text reads as empty and has no ids.  Texts are never cut, and
-    special tokens in them are ordinary text.
+    special tokens in them are ordinary text.  Without ``decode`` there are
+    ids only.
     """
     tokens = read_ranks(rank_file)
     shared = docs.sparkSession.sparkContext.broadcast((tokens, serialise_model(tokens)))
 
-    def run(_: texts.Slice, column: pa.Array) -> list:
-        codec = task_codec(shared)
-        ids = [np.array(codec.encode(text or ""), np.int32) for text in column.to_pylist()]
-        return [pa.array(ids, pa.list_(pa.int32())), pa.array([codec.decode(row.tolist()) for row in ids], pa.binary())]
+    def start():
+        codec = Codec(*shared.value)  # remembers pieces from slice to slice
 
-    return texts.map_texts(docs, ["doc_id"], "ids array<int>, decoded binary", run)
+        def run(_: texts.Slice, column: pa.Array) -> list:
+            ids = [np.array(codec.encode(text or ""), np.int32) for text in column.to_pylist()]
+            coded = pa.array(ids, pa.list_(pa.int32()))
+            return [coded, pa.array([codec.decode(row.tolist()) for row in ids], pa.binary())] if decode else [coded]
 
+        return run
 
-@lru_cache(maxsize=1)
-def task_codec(shared) -> Codec:
-    """One codec per Python worker, so that it remembers pieces from batch to batch."""
-    return Codec(*shared.value)
+    return texts.map_texts(docs, ["doc_id"], "ids array<int>" + ", decoded binary" * decode, start=start)
 
 
 def encode_all(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
