@@ -8,13 +8,30 @@ checked explicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def parse(text: str | Column) -> Column:
+def let(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function`` of a value that is worked out once, however often the function uses it."""
+    return F.transform(F.array(value), function)[0]
+
+
+def with_json(table: DataFrame, text: str, name: str, function: Callable[[Column], Column]) -> DataFrame:
+    """Add ``name``: ``function`` of the VARIANT that the JSON in column ``text`` stands for.
+
+    The text is parsed once per row.  ``function`` gets null when the text is
+    null or anything but one JSON value.  What it returns is a stored column to
+    later steps, so no filter or projection repeats the parsing.
+    """
+    return table.select("*", F.explode(F.array(let(whole_value(F.col(text)), function))).alias(name))
+
+
+def whole_value(text: Column) -> Column:
     """JSON text to a VARIANT; null when the text is null or anything but one JSON value.
 
     The parser stops at the end of the first value and would let any text
@@ -22,11 +39,12 @@ def parse(text: str | Column) -> Column:
     being a digest of the text: only a text that is one whole value leaves
     exactly those two.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    mark = F.md5(text)
-    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))),
-                              "$", "array<variant>")
-    return F.when((F.size(items) == 2) & (F.try_variant_get(items[1], "$", "string") == mark), items[0])
+    def check(mark: Column) -> Column:
+        items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))),
+                                  "$", "array<variant>")
+        return let(items, lambda i: F.when((F.size(i) == 2) & (F.try_variant_get(i[1], "$", "string") == mark), i[0]))
+
+    return let(F.md5(text), check)
 
 
 def json_type(v: Column) -> Column:

@@ -26,12 +26,14 @@ def parse_submissions(submissions: DataFrame) -> DataFrame:
     payload order; a value that is not a string keeps its JSON text.  The
     payload is parsed here once; everything downstream reads these columns.
     """
-    members = J.entries(J.parse("payload"))
-    entries = F.transform(F.map_entries(members), lambda e: F.struct(
-        e["key"].alias("team_name"), J.as_text(e["value"]).alias("score_text"),
-        J.is_string(e["value"]).alias("is_string")))
-    return submissions.select("submission_id", "submitted_on", members.isNotNull().alias("is_object"),
-                              entries.alias("entries"))
+    def entry(member):
+        return J.let(J.json_type(member["value"]) == "STRING", lambda is_string: F.struct(
+            member["key"].alias("team_name"),
+            F.when(is_string, F.variant_get(member["value"], "$", "string")).otherwise(F.to_json(member["value"]))
+            .alias("score_text"), F.coalesce(is_string, F.lit(False)).alias("is_string")))
+
+    parsed = J.with_json(submissions, "payload", "entries", lambda v: F.transform(F.map_entries(J.entries(v)), entry))
+    return parsed.select("submission_id", "submitted_on", F.col("entries").isNotNull().alias("is_object"), "entries")
 
 
 def entry_rows(parsed: DataFrame) -> DataFrame:

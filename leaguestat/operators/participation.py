@@ -26,16 +26,14 @@ def parse_packet_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     1-based position in the original array.  Bodies that are not JSON
     arrays are rejects with reason 'not_json_array'.
     """
-    parsed = requests.select("request_id", "requested_at", "body", J.elements(J.parse("body")).alias("_items"))
+    parsed = J.with_json(requests, "body", "_items", J.typed_elements)
     rejects = parsed.filter(F.col("_items").isNull()).select(
         "request_id", "requested_at", "body", F.lit("not_json_array").alias("reason"))
     # Read as text, a number keeps all its digits.
     written = F.from_json("body", "array<string>")
-    typed = F.transform("_items", lambda e, k: F.struct(
-        J.json_type(e).alias("t"), e.alias("v"), F.get(written, k).alias("written")))
     items = parsed.filter(F.col("_items").isNotNull()).select(
-        "request_id", F.posexplode(typed).alias("_pos", "_item"))
-    kind, item = F.col("_item.t"), F.col("_item.v")
+        "request_id", F.posexplode(F.arrays_zip("_items", written.alias("written"))).alias("_pos", "_item"))
+    kind, item = F.col("_item._items.t"), F.col("_item._items.v")
     number = kind.isin(*J.INTEGER_TYPES, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
     packet = (F.when(kind == "STRING", F.variant_get(item, "$", "string"))
               .when(number, F.regexp_replace("_item.written", r"\.0$", "")))

@@ -13,9 +13,12 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+PARTS_RECORD = "published_at string, parts map<string, string>"
+
 
 def new_snapshot_id() -> str:
     """A sortable, unique snapshot name (UTC time plus a random suffix)."""
@@ -50,6 +53,29 @@ def publish_snapshot(spark: SparkSession, table_root: str, snapshot_id: str) ->
     record.coalesce(1).write.mode("append").json(f"{table_root.rstrip('/')}/_published")
 
 
+def publish_parts(spark: SparkSession, root: str, parts: dict[str, str]) -> None:
+    """Make ``parts`` (name to version) what readers of ``root`` see from now on, all of them at once.
+
+    One record holds them all, in one file: a stop before it appears leaves the
+    parts published before.
+    """
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    record = spark.createDataFrame([(stamp, parts)], PARTS_RECORD)
+    record.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/_published")
+
+
+def published_parts(spark: SparkSession, root: str) -> dict[str, str] | None:
+    """The parts published last, or None when there are none yet."""
+    try:
+        log = spark.read.schema(PARTS_RECORD).json(f"{root.rstrip('/')}/_published")
+        row = log.orderBy(F.desc("published_at")).first()
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return dict(row["parts"]) if row else None
+
+
 def latest_snapshot(spark: SparkSession, table_root: str) -> str | None:
     """Path of the newest published snapshot, or None when there is none."""
     try:

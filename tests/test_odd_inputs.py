@@ -24,9 +24,9 @@ NOT_ONE_VALUE = ["[] x", "[1] [2]", "[1],[2]", "['1']", "[1,]", "", '[1],"end"]
 
 def test_only_one_whole_json_value_parses(spark):
     texts = spark.createDataFrame([(t,) for t in NOT_ONE_VALUE], "t string")
-    assert texts.filter(J.parse("t").isNotNull()).count() == 0
+    assert texts.filter(J.whole_value(F.col("t")).isNotNull()).count() == 0
     good = spark.createDataFrame([("[]",), (' {"A": "1"} ',), ('["a", 1]',), ("7",)], "t string")
-    assert good.filter(J.parse("t").isNotNull()).count() == 4
+    assert good.filter(J.whole_value(F.col("t")).isNotNull()).count() == 4
 
 
 def test_text_after_the_array_never_empties_a_history(spark):
