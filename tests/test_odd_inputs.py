@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from leaguestat.functions import json as J
 from leaguestat.functions.graph import connected_components
+from leaguestat.functions.html import listing_rows
 from leaguestat.operators import absence, harvest, ingest, participation, scoring, sync
 from leaguestat.plans import columns as column_jobs
 from leaguestat.plans import harvest as harvest_jobs
@@ -139,3 +140,42 @@ def test_values_of_the_column_jobs(spark, scratch):
     assert [r.history_text for r in column_jobs.join_id_lists(spark, folder).collect()] == ["9,7"]
     link = participation_jobs.packet_match_links(spark, folder, "https://site").first()
     assert (link.packet_url, link.player_url) == ("https://site/b/tournament/8/", "https://site/b/player/5/")
+
+
+def test_a_cell_may_hold_a_table():
+    inner = '<table><tbody><tr><td>02.01.2024</td><td><a href="/b/tournament/2/">In</a></td></tr></tbody></table>'
+    html = ('<table><thead><tr><th>no<th><a href="/x/">no</a></tr></thead><tbody>'
+            f'<tr><td>01.01.2024</td><td>{inner} <a href="/b/tournament/1/">Out</a></td><td>more</td></tr>'
+            '<tr><td>03.01.2024<td><a href="/b/tournament/3/">Last</a><tr><td>no link<td></tbody></table>')
+    assert listing_rows(html) == [("01.01.2024", "/b/tournament/2/", "In"), ("02.01.2024", "/b/tournament/2/", "In"),
+                                  ("03.01.2024", "/b/tournament/3/", "Last")]
+
+
+def test_no_html_is_shuffled(spark, data_root, monkeypatch):
+    pages = spark.read.parquet(f"{data_root}/sf0.001/fetched_pages.parquet")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plans, checkpoint = [], type(pages).checkpoint
+
+    def noted(frame, *args, **named):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(frame, *args, **named)
+
+    monkeypatch.setattr(type(pages), "checkpoint", noted)
+    try:
+        found = harvest.extract_roster_links(pages)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found.count() and "Exchange" in plans[-1]
+    assert [plan for plan in plans if "html" in plan and "Exchange" in plan] == []
+
+
+def test_of_fetches_at_one_time_the_larger_page_counts(spark):
+    page = '<a class="hover:underline text-sm" href="/b/player/{}/">P</a>'
+    at, url = dt.datetime(2025, 1, 2), "/b/tournament/5/"
+    rows = [(url, at, page.format(1)), (url, at, page.format(3)), (url, at, page.format(2)),
+            (url, dt.datetime(2025, 1, 1), page.format(9)), ("/b/tournament/6/", at, page.format(4)),
+            ("/b/tournament/6/", at, page.format(4)), ("/b/tournament/7/", dt.datetime(2025, 1, 1), page.format(4)),
+            ("/b/tournament/7/", at, None)]
+    links = harvest.extract_roster_links(spark.createDataFrame(rows, SCHEMAS["fetched_pages"])).collect()
+    assert sorted((r.tournament_id, r.link_pos, r.player_id) for r in links) == [(5, 1, "3"), (6, 1, "4")]
