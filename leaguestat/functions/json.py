@@ -13,12 +13,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-
+from leaguestat.functions.columns import let
 
-def let(value: Column, function: Callable[[Column], Column]) -> Column:
-    """``function`` of a value that is worked out once, however often the function uses it."""
-    return F.transform(F.array(value), function)[0]
+INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def with_json(table: DataFrame, text: str, name: str, function: Callable[[Column], Column]) -> DataFrame:

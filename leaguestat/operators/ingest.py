@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leaguestat.functions import json as J
 from leaguestat.functions.columns import (DEFAULT_GAME_TYPE, DIGITS_PATTERN, default_game_date, history_api_url,
-                                          team_name_ok)
+                                          let, team_name_ok)
 from leaguestat.functions.ordering import with_ordinal
 from leaguestat.operators.quality import resolve_teams
 
@@ -27,7 +27,7 @@ def parse_submissions(submissions: DataFrame) -> DataFrame:
     payload is parsed here once; everything downstream reads these columns.
     """
     def entry(member):
-        return J.let(J.json_type(member["value"]) == "STRING", lambda is_string: F.struct(
+        return let(J.json_type(member["value"]) == "STRING", lambda is_string: F.struct(
             member["key"].alias("team_name"),
             F.when(is_string, F.variant_get(member["value"], "$", "string")).otherwise(F.to_json(member["value"]))
             .alias("score_text"), F.coalesce(is_string, F.lit(False)).alias("is_string")))

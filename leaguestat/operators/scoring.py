@@ -10,8 +10,7 @@ Plan shape: the rows are first reduced to a histogram keyed by
 (games_date, game_type, team_score, team_name) with a row count.  That
 aggregate combines map-side, so one huge game is split over many tasks.
 Ranking then runs on the per-score histogram, which has one row per
-distinct score of a game day, never on the raw rows.  Per-row outputs are
-rebuilt from the histogram by exploding the counts.
+distinct score of a game day, never on the raw rows.
 """
 
 from __future__ import annotations
@@ -22,13 +21,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguestat.functions.columns import as_points, mean_points
-from leaguestat.functions.ordering import running_total
 
 GROUP = ["games_date", "game_type"]
 
 # A block of 2 ** 31 places holds every place an INT can name.
 TOP_LEVEL = 31
 
+NAME_RANGES = 16  # parts of a tie group
+SAMPLED_ROWS = 2_000
+
 
 class InvalidLadder(ValueError):
     """The points ladder repeats a position, starts below 1 or pays < 0."""
@@ -196,30 +197,36 @@ def game_ranks(facts: DataFrame) -> DataFrame:
                       F.coalesce(F.col("ahead") + 1, F.lit(-1)).cast("int").alias("pos2"))
 
 
-def _positions(facts: DataFrame) -> DataFrame:
-    """Histogram rows with the first unique place of each (score, name) block.
-
-    Places run by score descending, then team name ascending; identical
-    rows take consecutive places.
-    """
-    hist = score_histogram(facts)
-    out = _join_groups(hist, _places_ahead(hist))
-    # Names of one tie group may be many: a segmented running total spreads
-    # a large tie group over several tasks instead of one window partition.
-    out = running_total(out, [*GROUP, "team_score"], ["team_name"], "n_rows", "_before")
-    return out.withColumn("first_pos", F.when(
-        F.col("team_score").isNotNull(), F.col("ahead") + F.col("_before") + 1))
+def name_cuts(facts: DataFrame, ranges: int = NAME_RANGES) -> list[str]:
+    """Names that split the rows into ranges of about equal size, from SAMPLED_ROWS rows picked by hash."""
+    picked = facts.select("team_name", F.xxhash64("game_id", "team_id").alias("_h")).orderBy("_h").limit(SAMPLED_ROWS)
+    names = sorted(row.team_name.encode() for row in picked.collect())
+    return sorted({names[k * len(names) // ranges].decode() for k in range(1, ranges)} if names else [])
 
 
 def game_positions(facts: DataFrame) -> DataFrame:
-    """Unique place of every joined result within its game day and type."""
-    pos = _positions(facts)
-    return pos.select("games_date", "game_type", "team_name", "team_score",
-                      F.explode(F.sequence(F.lit(0), F.col("n_rows").cast("int") - 1)).alias("_i"),
-                      "first_pos") \
-        .select("games_date", "game_type", "team_name", "team_score",
-                F.when(F.col("team_score").isNull(), F.lit(-1))
-                .otherwise(F.col("first_pos") + F.col("_i")).cast("int").alias("pos"))
+    """Unique place of every joined result within its game day and type.
+
+    Places run by score descending, then team name ascending; absent teams
+    get -1.  A game day is split into one part per score and range of names, so
+    a huge game spreads over many tasks.  Each part gets one more row, first in
+    order, that stands for all rows ahead of the part; a running sum over the
+    part then gives the places.  The cuts between names are fixed, so
+    both readings of the rows split them alike.
+    """
+    names = sum(((F.col("team_name") >= cut).cast("int") for cut in name_cuts(facts)), F.lit(0))
+    placed = facts.select(*GROUP, "team_score", "team_name", names.alias("_names"))
+    part = [*GROUP, "team_score", "_names"]
+    # At most one row per score and range of names of a game day.
+    ahead = Window.partitionBy(*GROUP).orderBy(F.desc("team_score"), "_names").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(*part).agg(F.count(F.lit(1)).alias("_size"))
+    before = sizes.select(*part, F.lit(None).cast("string").alias("team_name"),
+                          F.coalesce(F.sum("_size").over(ahead), F.lit(0)).alias("_rows"), F.lit(False).alias("_result"))
+    rows = placed.withColumns({"_rows": F.lit(1).cast("bigint"), "_result": F.lit(True)}).unionByName(before)
+    upto = Window.partitionBy(*part).orderBy("_result", "team_name").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn("_place", F.sum("_rows").over(upto)).filter("_result").select(
+        *GROUP, "team_name", "team_score",
+        F.when(F.col("team_score").isNull(), F.lit(-1)).otherwise(F.col("_place")).cast("int").alias("pos"))
 
 
 def ladder_points(facts: DataFrame, ladder: Ladder) -> DataFrame:
