@@ -13,7 +13,7 @@ for a text of 100 words.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
@@ -56,6 +56,24 @@ def containment(one: str | Column, other: str | Column) -> Column:
         (F.size(one) == F.size(other)).cast("double"))
 
 
+def compare_versions(table: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns ``keep``, and what fingerprints say about text, edited and following.
+
+    ``near_edited`` and ``near_next`` are how much the text's fingerprint and
+    that of the edited or following text have in common, 0 to 1.  Where two short
+    texts' fingerprints cannot tell, they are 0 and ``edited_told`` or
+    ``next_told`` is false.
+    """
+    # Made in one step, so that each text is split once.
+    prints = F.explode(F.array(F.struct(fingerprint("text").alias("own"), fingerprint("following").alias("following"),
+                                        fingerprint("edited").alias("changed"))))
+    near = table.select(*keep, prints.alias("_p")).select(*keep, "_p.*").select(
+        *keep, "own", "changed", containment("own", "changed").alias("_edited"), containment("own", "following").alias("_next"))
+    return near.select(*keep, as_text("own").alias("fingerprint"), as_text("changed").alias("edited_fingerprint"),
+                       F.coalesce("_edited", F.lit(0.0)).alias("near_edited"), F.coalesce("_next", F.lit(0.0)).alias("near_next"),
+                       F.col("_edited").isNotNull().alias("edited_told"), F.col("_next").isNotNull().alias("next_told"))
+
+
 def as_text(prints: str | Column) -> Column:
     """A fingerprint as hexadecimal text, 16 characters per hash."""
     return F.array_join(F.transform(prints, lambda h: F.lpad(F.hex(h), 16, "0")), "")
