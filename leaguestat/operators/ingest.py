@@ -119,6 +119,22 @@ def new_game_rows(accepted_forms: DataFrame, accepted_entries: DataFrame, id_bas
     return games, results
 
 
+def resent_forms(results: DataFrame) -> DataFrame:
+    """Forms whose game an earlier form already stored, from the result rows of accepted forms.
+
+    Two forms hold the same game if they name the same day and the same set of
+    teams with the same scores, in whatever order.  A form's rows are few, so
+    they are sorted into one key, whose digest is compared.
+    """
+    game = F.array_sort(F.collect_set(F.struct("team_id", "team_score")))
+    forms = results.groupBy("submission_id", "game_date").agg(game.alias("_game")).select(
+        "submission_id", "game_date", F.size("_game").cast("bigint").alias("n_teams"),
+        F.sha2(F.to_json("_game"), 256).alias("_key"))
+    first = forms.groupBy("game_date", "_key").agg(F.min("submission_id").alias("first_submission_id"))
+    return forms.join(first, ["game_date", "_key"]).filter(F.col("submission_id") > F.col("first_submission_id")).select(
+        "submission_id", "first_submission_id", "game_date", "n_teams")
+
+
 def register_teams(requests: DataFrame, teams: DataFrame, id_base: int) -> tuple[DataFrame, DataFrame]:
     """(new teams, rejects): every non-null requested name, ids after ``id_base``."""
     accepted = requests.filter(F.col("team_name").isNotNull())

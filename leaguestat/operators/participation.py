@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from leaguestat.functions import json as J
 from leaguestat.functions.columns import entity_url, history_tokens, split_history
+from leaguestat.functions.ordering import with_ordinal
 
 PLAYER_STRUCT = "array<struct<id:bigint,player_id:string,fio:string>>"
 
@@ -76,6 +77,48 @@ def packet_check(items: DataFrame, players: DataFrame) -> DataFrame:
         listed.alias("players"))
 
 
+def packet_answer_links(answers: DataFrame, site: str) -> DataFrame:
+    """Packet answers with page links; packets that nobody played keep an empty list.
+
+    Ids go into the links exactly as they are.
+    """
+    return answers.select(
+        "request_id", "request_pos", "packet", entity_url(site, "tournament", "packet").alias("tournament_url"),
+        F.transform("players", lambda p: F.struct(
+            p["fio"].alias("fio"), F.concat(F.lit(f"{site}/b/player/"), p["player_id"]).alias("url"))).alias("players"))
+
+
+def packet_choice(candidates: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
+    """Tournaments to play next, those known to the fewest teams and then players first.
+
+    A player knows a candidate from their own history or from its roster; both
+    count once.  Teams count if some player of theirs knows it.  Candidates
+    nobody played stay, with 0 and 0.
+    """
+    known_team = teams.select(F.col("id").alias("team_id"), F.col("id").alias("team"))
+    people = players.join(known_team, "team_id", "left")
+    listed = candidates.select("tournament_id", F.explode(F.array_distinct(F.split("player_id", ";", -1))).alias("player_id"))
+    told = candidates.select("tournament_id", F.col("tournament_id").cast("string").alias("tournament"))
+    played = (player_tokens(people, "team").join(told, "tournament").select("tournament_id", "id", "team")
+              .unionByName(people.join(listed, "player_id").select("tournament_id", "id", "team")).distinct())
+    per_team = played.groupBy("tournament_id", "team").agg(F.count(F.lit(1)).alias("_players"))
+    counts = per_team.groupBy("tournament_id").agg(F.count("team").alias("n_teams"), F.sum("_players").alias("n_players"))
+    rows = candidates.join(counts, "tournament_id", "left").select(
+        "tournament_id", "date", "name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_teams", "n_players")])
+    return with_ordinal(rows, [F.asc(c) for c in ("n_teams", "n_players", "tournament_id")], "place").select(
+        "place", "tournament_id", "date", "name", "n_teams", "n_players")
+
+
+def player_activity(players: DataFrame, held: DataFrame) -> DataFrame:
+    """Tournaments per player and month; those without a known date count under no month."""
+    first = held.filter(F.col("tournament_id").isNotNull()).groupBy("tournament_id").agg(
+        F.min(F.struct("url", "row_pos", "date")).alias("_first"))
+    months = first.select(F.col("tournament_id").cast("string").alias("tournament"),
+                          F.trunc("_first.date", "month").alias("month"))
+    return player_tokens(players).join(months, "tournament", "left").groupBy("id", "month").agg(
+        F.count(F.lit(1)).alias("n_tournaments"))
+
+
 def packet_team_conflicts(packets: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
     """Per packet, the teams with at least one player who already played it."""
     matches = packet_matches(packets, players.filter(F.col("team_id").isNotNull()), "team_id")

@@ -8,6 +8,8 @@ exact strings: namesake teams merge, case and spaces separate.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +30,8 @@ def season_totals(points: DataFrame) -> DataFrame:
     return points.groupBy(*TEAM_TYPE).agg(as_points(F.sum(_weighted())).alias("_sum_"))
 
 
-def team_type_totals(points: DataFrame, drop: int = 2) -> DataFrame:
-    """Per (team_name, game_type): count_games, _sum_ and _sum_minus_2.
+def team_type_totals(points: DataFrame, drop: int = 2, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per (team_name, game_type), within each group of ``by``: count_games, _sum_ and _sum_minus_2.
 
     ``_sum_minus_2`` drops the ``drop`` lowest results; it is null when the
     pair has ``drop`` results or fewer.  Rows are first reduced to one per
@@ -37,16 +39,17 @@ def team_type_totals(points: DataFrame, drop: int = 2) -> DataFrame:
     over a team's distinct values, not its rows; the window and the final
     aggregate share one shuffle on (team_name, game_type).
     """
-    by_value = points.groupBy(*TEAM_TYPE, "_score").agg(F.sum("n_rows").alias("n_rows"))
-    lower = Window.partitionBy(*TEAM_TYPE).orderBy("_score").rowsBetween(Window.unboundedPreceding, -1)
+    keys = [*by, *TEAM_TYPE]
+    by_value = points.groupBy(*keys, "_score").agg(F.sum("n_rows").alias("n_rows"))
+    lower = Window.partitionBy(*keys).orderBy("_score").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("n_rows").over(lower), F.lit(0))
     by_value = by_value.withColumn("_dropped", F.least(F.col("n_rows"), F.greatest(F.lit(drop) - before, F.lit(0))))
-    agg = by_value.groupBy(*TEAM_TYPE).agg(
+    agg = by_value.groupBy(*keys).agg(
         F.sum("n_rows").alias("count_games"),
         F.sum(_weighted()).alias("_total"),
         F.sum(F.col("_score") * F.col("_dropped")).alias("_low"))
     return agg.select(
-        *TEAM_TYPE, F.col("count_games").cast("bigint").alias("count_games"),
+        *keys, F.col("count_games").cast("bigint").alias("count_games"),
         as_points("_total").alias("_sum_"),
         F.when(F.col("count_games") > drop, as_points(F.col("_total") - F.col("_low"))).alias("_sum_minus_2"))
 
@@ -74,37 +77,97 @@ def result_order(points: DataFrame) -> DataFrame:
                 (F.col("_first") + F.col("_i")).cast("int").alias("_row"), "count_games")
 
 
-def team_totals(points: DataFrame, drop: int = 2) -> DataFrame:
+def team_totals(points: DataFrame, drop: int = 2, by: tuple[str, ...] = ()) -> DataFrame:
     """Per team name: _sum_ and _sum_minus_2 added up over game types.
 
     NULL drop totals are ignored; a team whose every type is null gets null.
     """
-    per_type = team_type_totals(points, drop)
-    return per_type.groupBy("team_name").agg(
+    per_type = team_type_totals(points, drop, by)
+    return per_type.groupBy(*by, "team_name").agg(
         as_points(F.sum("_sum_")).alias("_sum_"),
         as_points(F.sum("_sum_minus_2")).alias("_sum_minus_2"))
 
 
-def date_cells(points: DataFrame) -> DataFrame:
+def date_cells(points: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per (team_name, games_date): the points of that day's distinct rows.
 
     An identical row sent twice counts once in its cell (the points table
     already holds distinct rows), while the totals count it twice.
     """
-    return points.groupBy("team_name", "games_date").agg(as_points(F.sum("_score")).alias("value"))
+    return points.groupBy(*by, "team_name", "games_date").agg(as_points(F.sum("_score")).alias("value"))
 
 
-def season_standings(points: DataFrame, drop: int = 2) -> DataFrame:
-    """Long standings: (team_name, label, value) for each day and both totals."""
-    cells = date_cells(points).select("team_name", date_key("games_date").alias("label"), "value")
-    totals = team_totals(points, drop).select(
-        "team_name", F.explode(F.array(
+def season_standings(points: DataFrame, drop: int = 2, by: tuple[str, ...] = ()) -> DataFrame:
+    """Long standings: (team_name, label, value) for each day and both totals.
+
+    With ``by``, each group of these columns has standings of its own.
+    """
+    cells = date_cells(points, by).select(*by, "team_name", date_key("games_date").alias("label"), "value")
+    totals = team_totals(points, drop, by).select(
+        *by, "team_name", F.explode(F.array(
             F.struct(F.lit(SUM_LABEL).alias("label"), F.col("_sum_").alias("value")),
             F.struct(F.lit(SUM_MINUS_LABEL).alias("label"), F.col("_sum_minus_2").alias("value")))).alias("t")) \
-        .select("team_name", "t.label", "t.value")
+        .select(*by, "team_name", "t.label", "t.value")
     return cells.unionByName(totals)
 
 
+def season_standings_range(points: DataFrame, seasons: DataFrame, drop: int = 2) -> DataFrame:
+    """Standings of each season on its own, totals and dropped games included.
+
+    Seasons become one row per day, so that games find theirs by date alone.  A
+    game counts in every season that holds its day.
+    """
+    days = seasons.filter(F.col("first_day") <= F.col("last_day")).select(
+        "season_id", F.col("name").alias("season_name"),
+        F.explode(F.sequence("first_day", "last_day")).alias("games_date"))
+    return season_standings(points.join(days, "games_date"), drop, ("season_id", "season_name"))
+
+
+def type_standings(points: DataFrame, drop: int = 2) -> DataFrame:
+    """Standings of each game type on its own; no type is a type too."""
+    found = season_standings(points.withColumn("_type", F.col("game_type")), drop, ("_type",))
+    return found.withColumnRenamed("_type", "game_type")
+
+
+def team_form(points: DataFrame, days: int = 5) -> DataFrame:
+    """Points of each team over its last ``days`` game days, after each of them, beside its season total."""
+    per_day = points.groupBy("team_name", "games_date").agg(F.sum(_weighted()).alias("_points"))
+    # A team's days are bounded by the calendar.
+    last = Window.partitionBy("team_name").orderBy("games_date").rowsBetween(1 - days, 0)
+    season = Window.partitionBy("team_name")
+    return per_day.select("team_name", "games_date", F.count(F.lit(1)).over(last).cast("int").alias("days_counted"),
+                          as_points(F.sum("_points").over(last)).alias("form_points"),
+                          as_points(F.sum("_points").over(season)).alias("season_total"))
+
+
+def ladder_sensitivity(points: DataFrame, other_points: DataFrame, drop: int = 2) -> DataFrame:
+    """Each team's leaderboard place under two ladders, and how far it moves up under the other one."""
+    now, other = leaderboard(points, drop), leaderboard(other_points, drop)
+    moved = other.select("team_name", F.col("place").alias("other_place"), F.col("_sum_minus_2").alias("other_total"))
+    return now.join(moved, "team_name").select(
+        "team_name", "place", F.col("_sum_minus_2").alias("total"), "other_place", "other_total",
+        (F.col("place") - F.col("other_place")).alias("place_change"))
+
+
+def game_day_report(points: DataFrame, day: dt.date, drop: int = 2) -> DataFrame:
+    """What each team earned on ``day``, its place after it, and how many places it rose."""
+    after = leaderboard(points.filter(F.col("games_date") <= F.lit(day)), drop)
+    before = leaderboard(points.filter(F.col("games_date") < F.lit(day)), drop)
+    earned = date_cells(points.filter(F.col("games_date") == F.lit(day))).select("team_name", F.col("value").alias("points"))
+    joined = after.join(earned, "team_name", "left").join(
+        before.select("team_name", F.col("place").alias("previous_place")), "team_name", "left")
+    return joined.select("team_name", "points", "place", F.col("_sum_minus_2").alias("total"), "previous_place",
+                         (F.col("previous_place") - F.col("place")).alias("place_change"))
+
+
+def double_counted_results(points: DataFrame) -> DataFrame:
+    """Team days with identical rows, which totals add each time and the date cell once."""
+    more = F.col("n_rows") - 1
+    return points.groupBy("team_name", "games_date").agg(
+        F.sum(more).cast("bigint").alias("n_extra"), as_points(F.sum("_score")).alias("shown_points"),
+        as_points(F.sum(F.col("_score") * more)).alias("extra_points")).filter(F.col("n_extra") > 0)
+
+
 def standings_long(points: DataFrame, drop: int = 2) -> DataFrame:
     """Distinct union of detail rows and per-type totals, as the pivot reads it.
 

@@ -23,7 +23,7 @@ def _teams(spark, folder):
     return split_required(read_table(spark, folder, "teams"), "teams")[0]
 
 
-def _max_id(df: DataFrame) -> int:
+def max_id(df: DataFrame) -> int:
     """Largest existing id (one scalar), 0 for an empty table."""
     return int(df.agg(F.max("id")).first()[0] or 0)
 
@@ -60,7 +60,7 @@ def ingest_submissions(spark: SparkSession, submissions: DataFrame, teams: DataF
     # Parsed once and checkpointed: four outputs are derived from it.
     parsed = I.parse_submissions(submissions).checkpoint(eager=True)
     accepted_forms, entries, rejects = I.judge_forms(parsed, teams)
-    games_rows, results = I.new_game_rows(accepted_forms, entries, _max_id(games))
+    games_rows, results = I.new_game_rows(accepted_forms, entries, max_id(games))
     accepted_path = storage.append_rows(results, f"{out}/accepted", batch_id)
     written = spark.read.parquet(accepted_path)
     storage.append_rows(written.select("game_id", "game_type", "team_id", "team_score"), f"{out}/game_result", batch_id)
@@ -78,6 +78,12 @@ def ingest_result_submissions(spark: SparkSession, folder: str, out: str | None
                               target, batch_id or new_snapshot_id())
 
 
+def resent_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Score forms that store a game already entered by an earlier form."""
+    forms, entries, _ = I.judge_submissions(read_table(spark, folder, "result_submissions"), _teams(spark, folder))
+    return I.resent_forms(I.new_game_rows(forms, entries, 0)[1])
+
+
 def append_games(spark: SparkSession, folder: str, out: str | None = None, batch_id: str | None = None) -> DataFrame:
     """One new game per accepted form, dated the day before its submission, appended.
 
@@ -85,7 +91,7 @@ def append_games(spark: SparkSession, folder: str, out: str | None = None, batch
     """
     games = split_required(read_table(spark, folder, "games"), "games")[0]
     forms, entries, _ = I.judge_submissions(read_table(spark, folder, "result_submissions"), _teams(spark, folder))
-    rows = I.new_game_rows(forms, entries, _max_id(games))[0]
+    rows = I.new_game_rows(forms, entries, max_id(games))[0]
     path = storage.append_rows(rows, f"{out or new_run_dir(spark, 'append_games')}/games", batch_id or new_snapshot_id())
     return spark.read.parquet(path)
 
@@ -93,7 +99,7 @@ def append_games(spark: SparkSession, folder: str, out: str | None = None, batch
 def register_teams(spark: SparkSession, folder: str, out: str | None = None, batch_id: str | None = None) -> DataFrame:
     """Append requested teams with fresh ids; write rejects with the reason."""
     teams = _teams(spark, folder)
-    new, rejects = I.register_teams(read_table(spark, folder, "team_requests"), teams, _max_id(teams))
+    new, rejects = I.register_teams(read_table(spark, folder, "team_requests"), teams, max_id(teams))
     target, bid = out or new_run_dir(spark, "register_teams"), batch_id or new_snapshot_id()
     path = storage.append_rows(new, f"{target}/new_rows", bid)
     written = spark.read.parquet(path)
@@ -104,7 +110,7 @@ def register_teams(spark: SparkSession, folder: str, out: str | None = None, bat
 
 def _player_requests(spark, folder):
     players = split_required(read_table(spark, folder, "players"), "players")[0]
-    return I.register_players(read_table(spark, folder, "player_requests"), _teams(spark, folder), _max_id(players))
+    return I.register_players(read_table(spark, folder, "player_requests"), _teams(spark, folder), max_id(players))
 
 
 def register_players(spark: SparkSession, folder: str, out: str | None = None, batch_id: str | None = None,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguestat.functions.columns import DEFAULT_SITE, entity_url
+from leaguestat.operators import harvest as H
 from leaguestat.operators import participation as P
 from leaguestat.session import new_run_dir
 from leaguestat.sources import storage
@@ -57,6 +58,25 @@ def packet_check(spark: SparkSession, folder: str, out: str | None = None) -> Da
     return P.packet_check(items, _players(spark, folder))
 
 
+def packet_answer_links(spark: SparkSession, folder: str, site: str = DEFAULT_SITE) -> DataFrame:
+    """Each requested packet and the players who played it, with their page links."""
+    return P.packet_answer_links(P.packet_check(_items(spark, folder), _players(spark, folder)), site)
+
+
+def packet_choice(spark: SparkSession, folder: str) -> DataFrame:
+    """Held tournaments by how many teams and players already know them, fewest first."""
+    pages = read_table(spark, folder, "fetched_pages")
+    held = H.held_tournaments(H.parse_tournament_index(pages))[0]
+    return P.packet_choice(H.harvest_tournaments(held, H.extract_roster_links(pages)), _players(spark, folder),
+                           _teams(spark, folder))
+
+
+def player_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Tournaments played per player and month, dated by the harvested listings."""
+    held = H.held_tournaments(H.parse_tournament_index(read_table(spark, folder, "fetched_pages")))[0]
+    return P.player_activity(_players(spark, folder), held)
+
+
 def packet_team_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """For each requested packet, the teams with a player who already played it."""
     return P.packet_team_conflicts(_items(spark, folder), _players(spark, folder), _teams(spark, folder))

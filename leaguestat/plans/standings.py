@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguestat.operators import scoring, standings
 from leaguestat.session import new_run_dir
 from leaguestat.sources import storage
-from leaguestat.sources.tables import load_league_tables
+from leaguestat.sources.tables import SCHEMAS, load_league_tables, read_table
+
+#: Points of the places that pay under the usual short ladder.
+SHORT_LADDER = [(1, 10), (2, 7), (3, 5), (4, 3), (5, 2), (6, 1)]
 
 
 def _inputs(spark: SparkSession, folder: str):
@@ -130,6 +135,41 @@ def season_standings(spark: SparkSession, folder: str, out: str | None = None, d
     return spark.read.parquet(path)
 
 
+def season_standings_range(spark: SparkSession, folder: str, drop: int = 2) -> DataFrame:
+    """Standings of each season on its own, for the season links of the public table."""
+    return standings.season_standings_range(_points(spark, folder)[2], read_table(spark, folder, "seasons"), drop)
+
+
+def type_standings(spark: SparkSession, folder: str, drop: int = 2) -> DataFrame:
+    """Standings of each game type on its own."""
+    return standings.type_standings(_points(spark, folder)[2], drop)
+
+
+def team_form(spark: SparkSession, folder: str, days: int = 5) -> DataFrame:
+    """Each team's points over its last ``days`` game days, beside its season total."""
+    return standings.team_form(_points(spark, folder)[2], days)
+
+
+def ladder_sensitivity(spark: SparkSession, folder: str, other_ladder: DataFrame | None = None,
+                       drop: int = 2) -> DataFrame:
+    """How each team's leaderboard place changes under another ladder (a short one by default)."""
+    other = scoring.checked_ladder(other_ladder or spark.createDataFrame(SHORT_LADDER, SCHEMAS["scores"]))
+    _, facts, points = _points(spark, folder)
+    return standings.ladder_sensitivity(points, scoring.points_table(facts, other), drop)
+
+
+def game_day_report(spark: SparkSession, folder: str, day: dt.date | None = None, drop: int = 2) -> DataFrame:
+    """Points, new place and places moved of every team after a game day (the last one by default)."""
+    _, facts, points = _points(spark, folder)
+    day = day or facts.agg(F.max("games_date")).first()[0]
+    return standings.game_day_report(points, day, drop)
+
+
+def double_counted_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Results that season totals count more than once while the date cell shows them once."""
+    return standings.double_counted_results(_points(spark, folder)[2])
+
+
 def standings_wide(spark: SparkSession, folder: str, drop: int = 2) -> DataFrame:
     """The public table: one row per team, totals, then one column per date."""
     ladder, facts, points = _points(spark, folder)

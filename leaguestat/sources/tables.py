@@ -32,6 +32,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "player_requests": _schema(("seq", L), ("fio", S), ("player_id", S), ("team_name", S)),
     "packet_requests": _schema(("request_id", L), ("requested_at", TS), ("body", S)),
     "fetched_pages": _schema(("url", S), ("fetched_at", TS), ("html", S)),
+    "seasons": _schema(("season_id", L), ("name", S), ("first_day", D), ("last_day", D)),
     "tournaments": _schema(("id", L), ("date", D), ("name", S), ("tournament_id", L), ("player_id", S)),
 }
 
