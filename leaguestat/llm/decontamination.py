@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,10 +114,8 @@ def item_windows(items: DataFrame) -> DataFrame:
             .mapInArrow(run, "item_id string, window array<long>").distinct())
 
 
-def scan(docs: DataFrame, patterns: list[Patterns]) -> DataFrame:
-    """(doc_id, n_words, spans, items): where windows occur in each document, and whose they are."""
-    shared = docs.sparkSession.sparkContext.broadcast(patterns)
-
+def scan(docs: DataFrame, shared: Broadcast[list[Patterns]], keep: list[str]) -> DataFrame:
+    """(*keep, n_words, spans, items): where windows occur in each document, and whose they are."""
     def run(part: texts.Slice, _: pa.Array) -> list:
         words = texts.find_words(part, texts.ALPHANUMERIC)
         hashes, bounds = texts.word_hashes(part, words), words.bounds
@@ -132,7 +131,7 @@ def scan(docs: DataFrame, patterns: list[Patterns]) -> DataFrame:
                 _name_lists(np.concatenate(owners), np.concatenate(names), len(bounds) - 1)]
 
     return texts.map_texts(
-        docs, ["doc_id"], "n_words long, spans array<struct<first: long, last: long>>, items array<string>", run)
+        docs, keep, "n_words long, spans array<struct<first: long, last: long>>, items array<string>", run)
 
 
 def _span_lists(hit: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
@@ -166,20 +165,27 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     windows = item_windows(items).checkpoint(eager=True)
     blocks = max(1, -(-windows.count() // BLOCK_WINDOWS))
+    # Rows with the same id and text have the same passages, so these two can name a row in every pass.
+    text, row = F.coalesce(F.col("text").cast("string"), F.lit("")), ["doc_id", "_digest"]
     passes = []
     for block in range(blocks):
         table = windows.filter(F.pmod(F.xxhash64("item_id", "window"), F.lit(blocks)) == block).toArrow()
         rows = table.column("window").to_pylist()
-        lengths, ids = np.array([len(row) for row in rows], int), np.array(table.column("item_id").to_pylist(), object)
-        passes.append(scan(docs, [
+        lengths, ids = np.array([len(r) for r in rows], int), np.array(table.column("item_id").to_pylist(), object)
+        shared = docs.sparkSession.sparkContext.broadcast([
             build_patterns(np.array([rows[k] for k in np.flatnonzero(lengths == size)], np.int64).view(np.uint64),
-                           ids[lengths == size]) for size in np.unique(lengths)]))
-    if blocks == 1:
-        return passes[0]
-    # A list holds one entry per pass.
-    merged = reduce(DataFrame.unionByName, passes).groupBy("doc_id").agg(
-        F.first("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+                           ids[lengths == size]) for size in np.unique(lengths)])
+        if blocks == 1:
+            return scan(docs, shared, ["doc_id"])
+        # Written before the next pass, so that only one table of windows is held at a time.
+        passes.append(scan(docs.withColumn("_digest", F.sha2(text, 256)), shared, row).checkpoint(eager=True))
+        shared.destroy()
+    # A list holds one entry per pass and row of the same id and text.
+    merged = reduce(DataFrame.unionByName, passes).groupBy(*row).agg(
+        F.first("n_words").alias("n_words"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        (F.count(F.lit(1)) / blocks).cast("int").alias("_rows")) \
+        .select("doc_id", "n_words", "spans", "items", F.explode(F.sequence(F.lit(1), "_rows")).alias("_copy")).drop("_copy")
     return merged.withColumn("spans", F.expr("""
         aggregate(spans, cast(array() as array<struct<first: long, last: long>>), (done, s) ->
           if(size(done) > 0 and s.first <= element_at(done, -1).last,

@@ -119,6 +119,17 @@ def test_passages_match_a_plain_search(spark, docs, rows, empty, monkeypatch):
     assert decontamination.find_passages(empty, table).count() == 0
 
 
+def test_several_passes_keep_every_row(spark, monkeypatch):
+    text = prose(30)
+    rows = [(1, text), (1, text), (1, "other"), (None, text), (None, None), (None, "a b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, text), (2, prose(25))], "item_id long, text string")
+    found = lambda: sorted(map(str, decontamination.find_passages(docs, items).collect()))
+    whole = found()
+    monkeypatch.setattr(decontamination, "BLOCK_WINDOWS", 6)
+    assert found() == whole and len(whole) == len(rows)
+
+
 def without_repeats(rows) -> dict:
     seen, expected = {}, {}
     for k, text in rows:
