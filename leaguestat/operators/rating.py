@@ -52,7 +52,7 @@ def team_strength_rating(facts: DataFrame, prior_games: float = 2.0, tolerance:
                                    "gap": F.col("gap") - length * F.col("_pull")})
         before, now, done = now, moved.agg(*measure).first(), done + 1
         state = moved.select("team_id", "n_games", "rating", "gap",
-                             (scaled + now.size / before.size * F.col("step")).alias("step")).checkpoint(eager=True)
+                             (scaled + now.size / before.size * F.col("step")).alias("step"))
     names = facts.select("team_id", "team_name").distinct()
     return state.join(names, "team_id").select("team_id", "team_name", "rating", F.col("n_games").cast("bigint").alias("n_games"),
                                                F.lit(done).cast("int").alias("rounds"))
