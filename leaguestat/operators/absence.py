@@ -55,9 +55,9 @@ def absence_features(facts: DataFrame, train_until: dt.date, prior_weight: float
 
 
 def default_cutoff(facts: DataFrame, share: float = 0.8) -> dt.date:
-    """The date below which about ``share`` of the result rows lie."""
+    """The date below which about ``share`` of the result rows lie; any date if there are none."""
     value = facts.select(F.percentile_approx(F.unix_date("games_date"), share, 1000)).first()[0]
-    return dt.date(1970, 1, 1) + dt.timedelta(days=int(value))
+    return dt.date(1970, 1, 1) + dt.timedelta(days=int(value or 0))
 
 
 def absence_prediction(facts: DataFrame, train_until: dt.date | None = None, threshold: float = 0.5) -> DataFrame:

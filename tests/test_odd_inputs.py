@@ -179,3 +179,8 @@ def test_of_fetches_at_one_time_the_larger_page_counts(spark):
             ("/b/tournament/7/", at, None)]
     links = harvest.extract_roster_links(spark.createDataFrame(rows, SCHEMAS["fetched_pages"])).collect()
     assert sorted((r.tournament_id, r.link_pos, r.player_id) for r in links) == [(5, 1, "3"), (6, 1, "4")]
+
+
+def test_no_results_predict_no_absences(spark):
+    facts = spark.createDataFrame([], "game_id long, team_id long, team_name string, games_date date, team_score long, game_type string")
+    assert absence.absence_prediction(facts).count() == 0
