@@ -8,13 +8,18 @@ only, so each piece says which of its characters those are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PIECE_TURNS = 64
 HEAD, NAME, BODY, END = "<|im_start|>", " name=", "\n", "<|im_end|>\n"
 
 
+def escape_marks(written: Column) -> Column:
+    """A backslash more in every ``<|``, so that no message can open or end a turn; without it the text is as before."""
+    return F.regexp_replace(written, r"<(\\*+)\|", r"<\\$1|")
+
+
 def rotate_perspectives(turns: DataFrame) -> DataFrame:
     """(conv_id, speaker, piece, text, learn): every conversation from every speaker's side.
 
@@ -22,7 +27,8 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     pieces of PIECE_TURNS turn numbers, so that a long one is never gathered in
     one task; its text is that of its pieces in order.  ``learn`` lists the
     spans of the piece's characters (from 0, ``last`` not included) to learn:
-    the speaker's words and the mark that ends them.
+    the speaker's words and the mark that ends them.  ``escape_marks`` makes
+    marks inside messages and names harmless; line breaks in names become spaces.
 
     Repeated rows count once.  Turns without a number come first, in order of
     role and text.  A null text is an empty message.  Rows without a
@@ -36,9 +42,9 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     own = F.col("role") == F.col("speaker")
     head = F.when(own, F.lit(HEAD + "assistant" + BODY)).when(
         F.col("role") == "system", F.lit(HEAD + "system" + BODY)).otherwise(
-        F.concat(F.lit(HEAD + "user" + NAME), "role", F.lit(BODY)))
+        F.concat(F.lit(HEAD + "user" + NAME), escape_marks(F.regexp_replace("role", r"\R", " ")), F.lit(BODY)))
     told = said.join(speakers, "conv_id").select(
-        "conv_id", "speaker", "turn", "role", "text", own.alias("own"), head.alias("head"),
+        "conv_id", "speaker", "turn", "role", escape_marks(F.col("text")).alias("text"), own.alias("own"), head.alias("head"),
         F.coalesce(F.floor(F.col("turn") / PIECE_TURNS), F.lit(-1)).cast("long").alias("piece"))
     order = Window.partitionBy("conv_id", "speaker", "piece").orderBy("turn", "role", "text")
     written = F.concat("head", "text", F.lit(END))

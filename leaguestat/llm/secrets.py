@@ -1,8 +1,8 @@
 """Secrets left in documents: candidates by pattern, false alarms removed by a random forest.
 
-A candidate is a run of 16 or more key characters with a digit in it, or any value
-of six or more characters assigned to a name with a secret word in it.  The
-forest looks at its length, how it passes between letters, digits and cases,
+A candidate is a run of 16 or more key characters with a digit in it, any value
+of six or more characters assigned to a name with a secret word in it, or a
+password as long in a link.  The forest looks at its length, how it passes between letters, digits and cases,
 how much of it dictionary words cover, the document's path and the words next
 to it.  It is trained from labelled findings: reviewed ones, or
 ``example_findings`` where there are none yet.
@@ -20,13 +20,17 @@ from pyspark.sql import functions as F
 KEY_RUN = r"[A-Za-z0-9_+/.\-]{16,}={0,2}"
 #: The same with a digit, tried only where a run begins.
 HAS_CANDIDATE = r"(?<![A-Za-z0-9_+/.\-])(?=[A-Za-z_+/.\-]*+[0-9])[A-Za-z0-9_+/.\-]{16}"
-#: A name with a secret word and its sign, then the value: quoted, or up to white space.
+#: A link's password and what stands before it.
+LINK_LOGIN, LINK_PASSWORD = r"://[^\s:/@]*+:", r"[^\s/?#\"'`<>\p{Cntrl}]{6,}(?=@)"
+#: A name with a secret word and its sign, then the value: quoted, or up to white space; or the two parts of a link.
 ASSIGNED = (
     r"(?i)((?:key|token|secret|passw|pwd|auth|credential|bearer)[\w\-]*+[\"'\]]{0,2}\s{0,3}(?:=>|:=|==?|:)\s{0,3}"
     r"(?:(?:bearer|basic)\s+)?+[\"'`]?+)"
+    rf"(?![\w+.\-]*+{LINK_LOGIN}{LINK_PASSWORD})"
     r"((?<=\")[^\s\"][^\"\p{Cntrl}]{5,}(?=\")|(?<=')[^\s'][^'\p{Cntrl}]{5,}(?=')|(?<=`)[^\s`][^`\p{Cntrl}]{5,}(?=`)"
     r"|(?<=[\"'`])[^\s\"'`]{6,}(?=\s|$)"
-    r"|(?<![\"'`])(?![\w\-]*+\s+[=:])[^\s\"'`\p{Cntrl}][^\s\p{Cntrl}]{4,}[^\s\p{Cntrl}\"'`,;.)\]}])")
+    r"|(?<![\"'`])(?![\w\-]*+\s+[=:])[^\s\"'`\p{Cntrl}][^\s\p{Cntrl}]{4,}[^\s\p{Cntrl}\"'`,;.)\]}])"
+    rf"|({LINK_LOGIN})({LINK_PASSWORD})")
 #: Words that make up names, placeholders and paths rather than keys.
 DICTIONARY = (
     "access", "account", "api", "build", "change", "client", "com", "config", "data", "default", "demo", "dummy",
@@ -44,9 +48,9 @@ EXAMPLES = 6000
 
 
 def _assigned_values(docs: DataFrame) -> DataFrame:
-    """The candidates of (doc_id, path, text) that are assigned to a name with a secret word."""
+    """The candidates of (doc_id, path, text) that are assigned to a name with a secret word, or stand in a link."""
     # Every second piece is a value.
-    marked = F.regexp_replace(F.translate("text", "\u0001", "?"), F.lit(ASSIGNED), F.lit("$1\u0001$2\u0001"))
+    marked = F.regexp_replace(F.translate("text", "\u0001", "?"), F.lit(ASSIGNED), F.lit("$1$3\u0001$2$4\u0001"))
     pieces = docs.filter(F.col("text").rlike(ASSIGNED)).select("doc_id", "path", F.split(marked, "\u0001").alias("pieces"))
     counted = pieces.withColumn("spaces", F.transform("pieces", lambda piece: F.regexp_count(piece, F.lit(r"\s+"))))
     values = counted.select("doc_id", "path", "pieces", "spaces", F.posexplode("pieces").alias("n", "finding")).filter("n % 2 = 1")
@@ -103,7 +107,7 @@ def with_features(findings: DataFrame) -> DataFrame:
         "symbols": _share("finding", r"[^\w\s/.\-]"),
         "spaces": _share("finding", r"\s"),
         "code": flag("finding", r"\w[(\[]|^[<{$%]|[a-z]\.[a-z]"),
-        "password_word": flag("before", "(?i)passw|pwd"),
+        "password_word": flag("before", rf"(?i)passw|pwd|{LINK_LOGIN}$"),
     })
 
 
@@ -122,6 +126,7 @@ def example_findings(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
     asked = turn("asked", "author: ", "password: ", "keyword: ", "token = ", "key: ", 'secret = "', 'password = "', "auth: ")
     common = turn("common", "hunter", "Dragon", "summer", "Purple", "monkey", "Winter", "sunshine", "coffee", "Tiger")
     sign = turn("sign", "!", "@", "$", "#", "%", "-", "&", "*")
+    link = turn("link", "postgres://bob:", "see https://ann:", "mysql://root:", "URL=redis://:", "ftp://guest:")
     number = F.pmod(F.xxhash64("id"), F.lit(997)).cast("string")
     plain = turn("word", "see ", "from the ", "id ", "and ", "file ", "")
     kinds = [  # finding, words before it, label
@@ -142,6 +147,10 @@ def example_findings(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
         (F.concat(F.substring(mixed, 1, 4), sign, F.substring(mixed, 5, 5)), login, 1),
         (F.concat(common, sign, turn("second", "Horse", "river", "Stone", "cloud"), sign), login, 1),
         (F.concat(common, number), login, 1),
+        (F.concat(common, sign, turn("third", "!", "!!", "1", "?")), login, 1),
+        (F.concat(common, number, F.substring(mixed, 1, 2)), link, 1),
+        (F.concat(F.substring(mixed, 1, 6), sign, F.substring(mixed, 7, 3)), link, 1),
+        (turn("default", "password", "postgres", "${DB_PASSWORD}", "changeme", "$PASSWORD", "example", "your-password"), link, 0),
         (F.translate(F.substring(mixed, 1, 24), "0123456789", "qZxKvWjYpR"), named, 1),
         (turn("value", "required", "optional", "Jonathan", "password", "undefined", "important", "disabled", "function",
               "Elizabeth", "string", "nothing", "changed", "always", "Williams", "primary", "between"), asked, 0),
@@ -173,13 +182,19 @@ def find_secrets(docs: DataFrame, model: PipelineModel, path: str | None = "sour
 
 
 def remove_secrets(docs: DataFrame, model: PipelineModel, mark: str = "[removed]") -> DataFrame:
-    """``docs`` with every secret in a text replaced by ``mark``; all rows and columns stay."""
-    found = find_secrets(docs, model).filter("secret").select("doc_id", "finding").distinct()
+    """``docs`` with every secret in a text replaced by ``mark``; all rows and columns stay.
+
+    Secrets found in one row of a doc_id are removed from all its rows.  Rows
+    without a doc_id go by their text.
+    """
+    key = F.coalesce(F.col("doc_id").cast("string"), F.sha2(F.col("text").cast("string"), 256))
+    found = find_secrets(docs.withColumn("doc_id", key), model).filter("secret").select(
+        F.col("doc_id").alias("_key"), "finding").distinct()
     # A text's own secrets, longest first, so that none hides inside another.
-    listed = found.groupBy("doc_id").agg(F.sort_array(
+    listed = found.groupBy("_key").agg(F.sort_array(
         F.collect_list(F.struct(F.length("finding").alias("size"), "finding")), asc=False).alias("_found"))
     cleaned = F.aggregate("_found", F.col("text"), lambda text, s: F.replace(text, s["finding"], F.lit(mark)))
-    return (docs.join(listed, "doc_id", "left").withColumn("text", F.coalesce(cleaned, F.col("text")))
+    return (docs.withColumn("_key", key).join(listed, "_key", "left").withColumn("text", F.coalesce(cleaned, F.col("text")))
             .select(*docs.columns))
 
 
