@@ -132,13 +132,15 @@ def first_owners(data: np.ndarray, strings: np.ndarray, docs: np.ndarray) -> np.
 
 
 def deal(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """(bucket, packed): the passages of (doc_id, text) batches for the tasks that compare them.
+    """(bucket, packed): the passages of (doc_id, variant, text) batches for the tasks that compare them.
+
+    A place in a text is its byte, with the text's variant in the upper 32 bits.
 
     Of the copies in one slice of texts only those of the smallest doc_id are
     sent.  The spans of the others travel along, spread over all buckets.
     """
     for batch in batches:
-        ids = batch.column("doc_id").to_numpy()
+        ids, variants = batch.column("doc_id").to_numpy(), batch.column("variant").to_numpy()
         column = batch.column("text")
         for part in texts.text_slices(column, 4 * texts.SLICE_BYTES):
             found = []
@@ -146,7 +148,7 @@ def deal(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordB
                 key, content, text, start, strings = passages(piece)
                 found.append((key, content, text + piece.first, start + part.offsets[piece.first], strings))
             key, content, text, start, strings = map(np.concatenate, zip(*found))
-            docs, begin = ids[part.first + text], start - part.offsets[text]
+            docs, begin = ids[part.first + text], start - part.offsets[text] + (variants[part.first + text] << 32)
             copy_of = np.unique(content, return_inverse=True)[1]
             least = np.full(len(content), np.iinfo(np.int64).max)
             np.minimum.at(least, copy_of, docs)
@@ -165,7 +167,8 @@ def deal(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordB
                 bytes_ = part.data[_spread(start[rows], strings[rows] + LENGTH - 1)]
                 own = spans[number::len(dealt)]
                 packed.append(_pack(np.array([len(rows), len(own)]), own, np.diff(docs[rows], prepend=0),
-                                    begin[rows].astype(np.int32), strings[rows].astype(np.int32), bytes_))
+                                    begin[rows].astype(np.int32), (begin[rows] >> 32).astype(np.int32),
+                                    strings[rows].astype(np.int32), bytes_))
             yield pa.record_batch({"bucket": found, "packed": pa.array(packed, pa.binary())})
 
 
@@ -175,15 +178,29 @@ def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     count, known = np.frombuffer(raw, np.int64, 2).tolist()
     at = 16 + 24 * known
     return (np.frombuffer(raw, np.int64, 3 * known, 16).reshape(-1, 3), np.cumsum(np.frombuffer(raw, np.int64, count, at)),
-            np.frombuffer(raw, np.int32, count, at + 8 * count).astype(np.int64),
-            np.frombuffer(raw, np.int32, count, at + 12 * count).astype(np.int64),
-            np.frombuffer(raw, np.uint8, -1, at + 16 * count))
+            np.frombuffer(raw, np.int32, count, at + 8 * count)
+            + (np.frombuffer(raw, np.int32, count, at + 12 * count).astype(np.int64) << 32),
+            np.frombuffer(raw, np.int32, count, at + 16 * count).astype(np.int64),
+            np.frombuffer(raw, np.uint8, -1, at + 20 * count))
+
+
+def with_variant(docs: DataFrame) -> tuple[DataFrame, int]:
+    """(doc_id, variant, text) of the documents, and the bytes of their texts.
+
+    ``variant`` tells different texts of one doc_id apart; it is 0 where every doc_id has one text.
+    """
+    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    variant = F.shiftrightunsigned(F.xxhash64("text"), 33)
+    found = whole.groupBy("doc_id").agg(
+        F.sum(F.octet_length("text")).alias("size"),
+        (F.col("doc_id").isNotNull() & (F.min(variant) != F.max(variant))).alias("several")).agg(
+        F.sum("size"), F.max("several")).first()
+    return whole.select("doc_id", (variant if found[1] else F.lit(0).cast("long")).alias("variant"), "text"), found[0] or 0
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, first, last): byte spans that repeat a smaller doc_id; they may overlap."""
+def repeated_spans(docs: DataFrame, total: int) -> DataFrame:
+    """(doc_id, first, last): byte spans of ``with_variant`` texts that repeat a smaller doc_id; they may overlap."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     buckets = max(parts, -(-total // TASK_BYTES))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -201,7 +218,6 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                          "last": np.append(known[:, 2], start[row] + stop - edges[row] + LENGTH)})
 
     return (docs.filter(F.col("doc_id").isNotNull())
-            .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
             .mapInArrow(lambda batches: deal(batches, buckets), "bucket long, packed binary")
             .groupBy("bucket").applyInArrow(compare, "doc_id long, first long, last long"))
 
@@ -211,7 +227,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     ``doc_id`` must be an integer.  Null texts are empty; texts shorter than
     LENGTH bytes, rows without a doc_id and the smallest doc_id that holds a
-    string keep it.  Repeated rows of one doc_id do not repeat each other.
+    string keep it.  Rows of one doc_id, with the same text or others, do not repeat each other.
     """
     def shrink(part: texts.Slice, column: pa.Array) -> list:
         return [pa.array([zstandard.compress((t or "").encode(), 3) for t in column.to_pylist()], pa.binary())]
@@ -219,13 +235,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def cut(batches):
         for batch in batches:
             removed, count, sizes, kept = [], [], [], []
-            for packed, spans in zip(batch.column("packed"), batch.column("spans")):
+            for variant, packed, spans in zip(batch.column("variant").to_pylist(), batch.column("packed"), batch.column("spans")):
                 data = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8)
                 edge = np.zeros(len(data) + 1, np.int64)
                 if spans.is_valid:
-                    found = spans.values
-                    np.add.at(edge, found.field("first").to_numpy(), 1)
-                    np.add.at(edge, found.field("last").to_numpy(), -1)
+                    first, last = (spans.values.field(name).to_numpy() - (variant << 32) for name in ("first", "last"))
+                    own = (first >= 0) & (last <= len(data))
+                    np.add.at(edge, first[own], 1)
+                    np.add.at(edge, last[own], -1)
                 gone = np.cumsum(edge)[:-1] > 0
                 sizes.append(len(data))
                 removed.append(int(gone.sum()))
@@ -237,9 +254,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 "kept": pa.array(kept, pa.binary())})
 
     # The spans of one document, bounded by its length.
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    whole = texts.map_texts(docs.withColumn("doc_id", F.col("doc_id").cast("long")), ["doc_id"], "packed binary", shrink)
-    return whole.join(spans, "doc_id", "left").select("doc_id", "packed", "spans").mapInArrow(
+    told, total = with_variant(docs)
+    spans = repeated_spans(told, total).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    whole = texts.map_texts(told, ["doc_id", "variant"], "packed binary", shrink)
+    return whole.join(spans, "doc_id", "left").select("doc_id", "variant", "packed", "spans").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

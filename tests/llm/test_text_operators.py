@@ -153,11 +153,24 @@ def test_repeats_match_a_plain_search(spark, docs, rows, empty):
     assert found(spark.createDataFrame(many[::-1], "doc_id long, text string").coalesce(2)) == without_repeats(many)
 
 
+def test_repeats_among_several_texts_of_one_id(spark):
+    one, two, three = prose(60), prose(90), prose(40)
+    rows = [(1, one), (1, two), (2, two + one), (2, three), (2, three), (2, f"{prose(5)} {one}"), (3, three + "!"), (None, one), (3, None)]
+    expected = []
+    for k, text in rows:
+        data = (text or "").encode()
+        before = [t.encode() for j, t in rows if None not in (j, k, t) and j < k]
+        gone = {b for at in range(len(data) - 49) if any(data[at:at + 50] in t for t in before) for b in range(at, at + 50)}
+        expected.append((k, len(data), bytes(c for b, c in enumerate(data) if b not in gone)))
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(map(str, ((r.doc_id, r.n_bytes, bytes(r.kept)) for r in found.collect()))) == sorted(map(str, expected))
+
+
 def test_copies_are_folded_before_they_meet():
     text = prose(200)
 
     def sent(copies: int) -> int:
-        batch = pa.record_batch({"doc_id": pa.array(range(copies), pa.int64()), "text": pa.array([text] * copies)})
+        batch = pa.record_batch({"doc_id": pa.array(range(copies), pa.int64()), "variant": pa.array([0] * copies), "text": pa.array([text] * copies)})
         return sum(len(repeats.unpack(p.as_py())[1]) for dealt in repeats.deal(iter([batch]), 4) for p in dealt.column("packed"))
 
     assert sent(500) == sent(1) > 0
