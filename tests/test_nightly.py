@@ -78,3 +78,41 @@ def test_an_invalid_ladder_stops_the_run_before_it_writes(spark, scratch, monkey
     monkeypatch.setattr(storage, "append_rows", lambda *_: pytest.fail("written"))
     with pytest.raises(InvalidLadder):
         nightly.nightly_league_update(spark, tables(spark, ladder=[(1, 5), (1, 4)]), scratch)
+
+
+def player_tables(spark, **more) -> str:
+    # Pages and responses made up for the test.
+    row = '<tr><td>{}</td><td><a href="/b/tournament/{}/">Cup</a></td></tr>'
+    listing = "<table><tbody>" + row.format("02.03.2024", 7) + row.format("01.03.2024", 12) + "</tbody></table>"
+    roster = '<a class="hover:underline text-sm" href="/b/player/{}/">x</a>'
+    day = dt.datetime(2025, 1, 1)
+    return league(spark, [(1, 1, 10)], players=[(1, "Ann", "100", 1, "7,5,5"), (2, "Bob", "200", None, None), (3, "Cy", "300", 1, "")], **({
+        "team_requests": [(1, "Newcomers")],
+        "player_requests": [(1, "Dee", "400", "Newcomers"), (2, "Eve", "500", "Nobody")],
+        "history_responses": [("200", day, 200, '[{"idtournament": 3}]'), ("400", day, 500, None)],
+        "fetched_pages": [("/b/tournaments/?page=1", day, listing), ("/b/tournament/7/", day, roster.format(100) + roster.format(400)),
+                          ("/b/tournament/12/", day, roster.format(100) + roster.format(200) + roster.format(400))]} | more))
+
+
+def test_players_are_registered_refreshed_and_completed(spark, scratch):
+    folder = player_tables(spark)
+    found = {r.id: (r.fio, r.team_id, r.tournaments, r.n_added)
+             for r in nightly.nightly_player_update(spark, folder, scratch, "night-1").collect()}
+    assert found == {1: ("Ann", 1, "7,5,5,12", 1), 2: ("Bob", None, "3,12", 1), 3: ("Cy", 1, "", 0), 4: ("Dee", 2, "12,7", 2)}
+    reasons = {name: [r.reason for r in spark.read.parquet(f"{scratch}/{name}").collect()] for name in ("player_rejects", "history_failures")}
+    assert reasons == {"player_rejects": ["unknown_team"], "history_failures": ["status"]}
+    assert [r.player_id for r in spark.read.parquet(f"{scratch}/worklist").collect()] == ["400"]
+    # A second run of the batch changes nothing; the next night finds no gaps left.
+    assert nightly.nightly_player_update(spark, folder, scratch, "night-1").count() == 4
+    later = player_tables(spark, team_requests=[], player_requests=[], history_responses=[])
+    again = nightly.nightly_player_update(spark, later, scratch, "night-2").collect()
+    assert {r.id: (r.fio, r.team_id, r.tournaments, r.n_added) for r in again} == {k: (*v[:3], 0) for k, v in found.items()}
+
+
+def test_a_stopped_player_update_shows_nothing(spark, scratch, monkeypatch):
+    folder = player_tables(spark)
+    monkeypatch.setattr(storage, "publish_parts", lambda *_: pytest.fail("stopped by the test"))
+    with pytest.raises(pytest.fail.Exception, match="stopped by the test"):
+        nightly.nightly_player_update(spark, folder, scratch, "night-1")
+    seen = nightly.published_players(spark, folder, scratch)
+    assert (seen["players"].count(), seen["teams"].count()) == (3, 1)
