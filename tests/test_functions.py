@@ -8,10 +8,12 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from leaguestat.functions import columns as C
 from leaguestat.functions.html import anchor_hrefs, listing_rows
+from leaguestat.operators.harvest import extract_batch
 from leaguestat.sources import storage
 
 
@@ -75,3 +77,13 @@ def test_snapshots_never_overwrite_and_latest_wins(spark):
     storage.write_snapshot(spark.createDataFrame([(4,)], "v int"), root, snapshot_id="b7")
     assert [r.v for r in spark.read.parquet(again).collect()] == [4]
     assert [r.v for r in storage.read_latest(spark, root).collect()] == [4]
+
+
+def test_pages_are_handed_on_before_they_pile_up():
+    html = [None, "<a href='/1/'></a>" * 3, "", "<a href='/2/'></a><a></a>", "<a href='/3/'></a>"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(5)), pa.array(html, pa.string())], ["url", "html"])
+    parts = list(extract_batch(batch, lambda page: [(href,) for href in anchor_hrefs(page, None)], ["href"], limit=3))
+    assert [part.num_rows for part in parts] == [2, 3]
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert [row["url"] for row in rows] == [0, 1, 2, 3, 4]
+    assert [[item["href"] for item in row["found"]] for row in rows] == [[], ["/1/"] * 3, [], ["/2/", None], ["/3/"]]
