@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -11,6 +12,7 @@ from leaguestat.operators import harvest, ingest, participation, scoring, standi
 from leaguestat.sources.tables import load_league_tables, read_table, split_required
 from leaguestat.streaming import histories, packets, pages, standings as live, submissions
 from tests.compare import assert_same, spark_rows
+from tests.tables import write_tables
 
 
 def land(df, order_col, pieces=3):
@@ -112,3 +114,15 @@ def test_stream_stopped_in_a_batch_goes_on(spark, data_root, monkeypatch, table,
     with pytest.raises(Exception, match="stopped by the test"):
         start(tables, source, work)
     assert_same(spark_rows(start(tables, source, work)), expected)
+
+
+def test_packet_asked_for_again_stores_its_players_once(spark):
+    """Names and ids are made up for the test."""
+    folder = write_tables(spark, players=[(k, f"P{k}", str(70 + k), None, "830,640") for k in range(1, 6)],
+                          packet_requests=[(k, dt.datetime(2025, 1, k), '["830", "9", "830"]') for k in range(1, 5)])
+    work = tempfile.mkdtemp(prefix="run-")
+    rows = packets.run(spark, folder, work).collect()
+    assert sorted((r.request_id, r.request_pos, r.packet, r.played, [p.id for p in r.players]) for r in rows) == [
+        (k, pos, packet, packet == "830", [1, 2, 3, 4, 5] if packet == "830" else [])
+        for k in range(1, 5) for pos, packet in ((1, "830"), (2, "9"), (3, "830"))]
+    assert spark.read.parquet(f"{work}/matches").count() == 5
