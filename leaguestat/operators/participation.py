@@ -17,6 +17,8 @@ from leaguestat.functions import json as J
 from leaguestat.functions.columns import entity_url, history_tokens, split_history
 from leaguestat.functions.ordering import with_ordinal
 
+HISTORY_CHARS = 4_000_000  # length of the histories that one task splits into tokens
+
 
 def parse_packet_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(items, rejects) of packet-check request bodies.
@@ -42,6 +44,16 @@ def parse_packet_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     return items.filter(F.col("packet").isNotNull() & (F.col("packet") != "")), rejects
 
 
+def deal_histories(players: DataFrame, *keys: str) -> DataFrame:
+    """Players dealt by ``keys`` over so many tasks that each splits about HISTORY_CHARS of histories.
+
+    A history grows many times when it is split, so tasks are counted by its
+    text.  Grouping by the keys and more needs no further shuffle.
+    """
+    chars = players.agg(F.sum(F.length("tournaments"))).first()[0] or 0
+    return players.repartition(1 + chars // HISTORY_CHARS, *keys)
+
+
 def player_tokens(players: DataFrame, *cols: str) -> DataFrame:
     """One row per (player row, distinct history token)."""
     return players.select("id", *cols, F.explode(F.array_distinct(history_tokens("tournaments"))).alias("tournament"))
@@ -130,10 +142,17 @@ def player_activity(players: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def packet_team_conflicts(packets: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
-    """Per packet, the teams with at least one player who already played it."""
-    matches = packet_matches(packets, players.filter(F.col("team_id").isNotNull()), "team_id")
+    """Per packet, the teams with at least one player who already played it.
+
+    Players meet their team before their histories are split.  The requested
+    packets go to every task: however many requests there are, they ask for
+    tournaments, of which there are few.
+    """
     t = teams.select(F.col("id").alias("team_id"), F.col("name").alias("team_name"))
-    return (matches.join(t, "team_id")
+    members = players.join(t, "team_id").select("id", "team_id", "team_name", "tournaments")
+    wanted = packets.select(F.col("packet").alias("tournament")).distinct()
+    return (player_tokens(deal_histories(members, "team_id"), "team_id", "team_name")
+            .join(F.broadcast(wanted), "tournament").withColumnRenamed("tournament", "packet")
             .groupBy("packet", "team_id", "team_name")
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_players")))
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from leaguestat.plans import harvest, ingest, standings, sync
+import pytest
+from pyspark.sql import functions as F
+
+from leaguestat.plans import harvest, ingest, participation, standings, sync
 from tests.compare import spark_rows
 from tests.tables import league, write_tables
 
@@ -77,3 +80,15 @@ def test_worklist_names_the_first_reason(spark):
     found = harvest.harvest_worklist(spark, write_tables(spark, fetched_pages=pages), site="https://site.test").collect()
     assert {r.tournament_id: (r.reason, r.url) for r in found} == {
         k: (reason, f"https://site.test/b/tournament/{k}/") for k, reason in ((1, "missing"), (2, "early"), (3, "empty"))}
+
+
+@pytest.mark.parametrize("job", [participation.packet_team_conflicts])
+def test_long_histories_spread_over_more_tasks(spark, monkeypatch, job):
+    """Names and ids are made up for the test."""
+    monkeypatch.setattr("leaguestat.operators.participation.HISTORY_CHARS", 9)
+    folder = write_tables(spark, teams=[(k, f"T{k}") for k in range(40)], packet_requests=[(1, dt.datetime(2025, 1, 1), '["830", "9"]')],
+                          players=[(k, f"P{k}", str(k), k, "830,9,830") for k in range(40)])
+    rows = job(spark, folder).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.id if "id" in r else r.team_id, r["packet" if "packet" in r else "tournament"]) for r in rows) == [
+        (k, packet) for k in range(40) for packet in ("830", "9")]
+    assert len({r.task for r in rows}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
