@@ -169,7 +169,8 @@ def player_histories(players: DataFrame, ids: DataFrame | list[str] | None = Non
 
 def player_tournament_pairs(players: DataFrame) -> DataFrame:
     """Distinct (player row, token) with its first 1-based position and repeat count."""
-    exploded = players.select("id", "player_id", F.posexplode(history_tokens("tournaments")).alias("_pos", "tournament"))
+    exploded = deal_histories(players.select("id", "player_id", "tournaments"), "id").select(
+        "id", "player_id", F.posexplode(history_tokens("tournaments")).alias("_pos", "tournament"))
     return exploded.groupBy("id", "player_id", "tournament").agg(
         (F.min("_pos") + 1).cast("int").alias("first_pos"),
         F.count(F.lit(1)).cast("int").alias("occurrences"))

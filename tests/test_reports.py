@@ -82,7 +82,7 @@ def test_worklist_names_the_first_reason(spark):
         k: (reason, f"https://site.test/b/tournament/{k}/") for k, reason in ((1, "missing"), (2, "early"), (3, "empty"))}
 
 
-@pytest.mark.parametrize("job", [participation.packet_team_conflicts])
+@pytest.mark.parametrize("job", [participation.packet_team_conflicts, participation.player_tournament_pairs])
 def test_long_histories_spread_over_more_tasks(spark, monkeypatch, job):
     """Names and ids are made up for the test."""
     monkeypatch.setattr("leaguestat.operators.participation.HISTORY_CHARS", 9)
