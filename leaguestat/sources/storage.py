@@ -108,6 +108,10 @@ def append_rows(df: DataFrame, table_root: str, batch_id: str) -> str:
 
 
 def write_json_lines(records: DataFrame, folder: str) -> str:
-    """Write one JSON object per line (a string column named ``record``)."""
-    records.select("record").write.mode("overwrite").text(folder)
+    """Write one JSON object per line (a string column named ``record``), gzipped.
+
+    Records repeat their keys, and those of wide tables are mostly null, so
+    they shrink to a small part of their size.
+    """
+    records.select("record").write.mode("overwrite").text(folder, compression="gzip")
     return folder

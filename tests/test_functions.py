@@ -87,3 +87,11 @@ def test_pages_are_handed_on_before_they_pile_up():
     rows = [row for part in parts for row in part.to_pylist()]
     assert [row["url"] for row in rows] == [0, 1, 2, 3, 4]
     assert [[item["href"] for item in row["found"]] for row in rows] == [[], ["/1/"] * 3, [], ["/2/", None], ["/3/"]]
+
+
+def test_json_lines_are_compressed_and_read_back(spark):
+    record = '{"team_name":"Ёж"' + ',"2024-03-07":null' * 600 + "}"
+    folder = storage.write_json_lines(spark.range(50).select(F.lit(record).alias("record")), tempfile.mkdtemp(prefix="run-"))
+    written = spark.read.text(folder)
+    assert [row.value for row in written.collect()] == [record] * 50
+    assert all(name.endswith(".gz") for name in written.inputFiles())
