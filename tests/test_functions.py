@@ -6,6 +6,7 @@ Names and texts here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import tempfile
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leaguestat.functions import columns as C
 from leaguestat.functions.html import anchor_hrefs, listing_rows
-from leaguestat.operators.harvest import extract_batch
+from leaguestat.operators.harvest import extract_batch, parse_newest
 from leaguestat.sources import storage
 
 
@@ -95,3 +96,17 @@ def test_json_lines_are_compressed_and_read_back(spark):
     written = spark.read.text(folder)
     assert [row.value for row in written.collect()] == [record] * 50
     assert all(name.endswith(".gz") for name in written.inputFiles())
+
+
+def test_memory_for_pages_does_not_grow_with_their_number(spark):
+    # 60 made-up pages of 400,000 characters in one partition.
+    pages = spark.range(0, 60, 1, 1).select(
+        F.concat(F.lit("/b/tournament/"), "id", F.lit("/")).alias("url"),
+        F.lit("2025-01-01").cast("timestamp_ntz").alias("fetched_at"), F.repeat(F.lit("x"), 400_000).alias("html"))
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    # The caller's batch is the html that the task holds while it reads a page.
+    held = parse_newest(pages, lambda html: [(str(sys._getframe(1).f_locals["batch"].nbytes),)], "held:string").collect()
+    assert len(held) == 60
+    assert max(int(row.held) for row in held) < 2_000_000
+    assert spark.conf.get(setting) == before
