@@ -19,6 +19,7 @@ from leaguestat.functions.ordering import with_ordinal
 from leaguestat.operators.scoring import Ladder
 
 TEAM_TYPE = ["team_name", "game_type"]
+CELLS_PER_TASK = 4_000_000  # cells of the wide table, empty ones included, that one task fills
 
 
 def _weighted(c: str = "_score") -> Column:
@@ -223,14 +224,17 @@ def date_labels(dates: DataFrame) -> list[str]:
     return [r["date_key"] for r in dates.select("date_key").orderBy("date_key").collect()]
 
 
-def standings_wide(standings: DataFrame, labels: list[str]) -> DataFrame:
+def standings_wide(standings: DataFrame, labels: list[str], n_teams: int) -> DataFrame:
     """One row per team: totals, then one column per game date.
 
     The pivot is given its labels, so Spark does not scan for them, and the
-    values keep their DECIMAL(18,2) type.
+    values keep their DECIMAL(18,2) type.  It holds a whole row for every team
+    that a task meets, so each team's cells first go to one task, and tasks are
+    counted by the cells of ``n_teams`` (at least as many as have standings).
     """
-    return standings.groupBy("team_name").pivot("label", [SUM_LABEL, SUM_MINUS_LABEL, *labels]) \
-        .agg(F.first("value"))
+    columns = [SUM_LABEL, SUM_MINUS_LABEL, *labels]
+    dealt = standings.repartition(1 + n_teams * len(columns) // CELLS_PER_TASK, "team_name")
+    return dealt.groupBy("team_name").pivot("label", columns).agg(F.first("value"))
 
 
 def standings_records(standings: DataFrame, labels: list[str]) -> DataFrame:

@@ -174,7 +174,8 @@ def standings_wide(spark: SparkSession, folder: str, drop: int = 2) -> DataFrame
     """The public table: one row per team, totals, then one column per date."""
     ladder, facts, points = _points(spark, folder)
     labels = standings.date_labels(standings.game_dates(facts))
-    return standings.standings_wide(standings.season_standings(points, drop), labels)
+    n_teams = read_table(spark, folder, "teams").count()
+    return standings.standings_wide(standings.season_standings(points, drop), labels, n_teams)
 
 
 def standings_json_export(spark: SparkSession, folder: str, out: str | None = None, drop: int = 2) -> DataFrame:

@@ -9,7 +9,9 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from leaguestat.operators import standings as wide
 from leaguestat.operators.scoring import InvalidLadder
 from leaguestat.plans import standings as S
 from tests.tables import league
@@ -128,6 +130,17 @@ def test_an_eighth_date_adds_a_column(spark):
     assert len(S.standings_wide(spark, folder).columns) == 3 + 8
 
 
+def test_wide_rows_of_all_teams_never_meet_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(wide, "CELLS_PER_TASK", 120)
+    folder = league(spark, [(game, team, team) for team in range(1, 201) for game in (1, 2)])
+    table = S.standings_wide(spark, folder)
+    per_task = table.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in per_task) == 200
+    assert max(row["count"] for row in per_task) <= 80
+    assert {row.team_name for row in table.filter("`2024-03-07` is not null and `2024-03-14` is not null").collect()} \
+        == {f"Team {team}" for team in range(1, 201)}
+
+
 @pytest.mark.parametrize("ladder", [[(1, 10), (1, 7)], [(-1, 5), (1, 10)], [(1, -3)], [(None, 3)]])
 def test_invalid_ladder_refused(spark, ladder):
     folder = league(spark, [(1, 1, 5)], ladder=ladder)
