@@ -27,8 +27,12 @@ def _less_game_means(rows: DataFrame, value: str) -> DataFrame:
         F.sum((F.col(value) - F.col("_mean")) * F.col("n")).alias("_rest"))
 
 
-def team_strength_rating(facts: DataFrame, prior_games: float = 2.0, tolerance: float = 1e-4) -> DataFrame:
-    """(team_id, team_name, rating, n_games, rounds) fitted to all scored results, to within ``tolerance``."""
+def team_strength_rating(facts: DataFrame, prior_games: float = 2.0, tolerance: float = 1e-4,
+                         rounds: int | None = None) -> DataFrame:
+    """(team_id, team_name, rating, n_games, rounds) fitted to all scored results, to within ``tolerance``.
+
+    ``rounds`` is the most that it may take; without it, the fit goes on until it has settled.
+    """
     if prior_games <= 0:
         raise ValueError("prior_games must be above 0")
     shared_dir(facts.sparkSession)
@@ -44,7 +48,7 @@ def team_strength_rating(facts: DataFrame, prior_games: float = 2.0, tolerance:
     now, done = state.agg(*measure).first(), 0
     # The ratings are off by at most this many times the largest scaled gap.
     enough = max(tolerance * prior_games / ((now.games or 0) + prior_games), SMALLEST_STEP * (now.most or 0))
-    while (now.most or 0) > enough:
+    while (now.most or 0) > enough and (rounds is None or done < rounds):
         pulled = _less_game_means(rows.join(state.select("team_id", "step"), "team_id"), "step")
         moved = state.join(pulled, "team_id").withColumn("_pull", F.col("_rest") + prior_games * F.col("step")).checkpoint(eager=True)
         length = now.size / moved.agg(F.sum(F.col("step") * F.col("_pull"))).first()[0]
