@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from leaguestat.plans import harvest, ingest, participation, standings, sync
+from leaguestat.session import session_setting
 from tests.compare import spark_rows
 from tests.tables import league, write_tables
 
@@ -92,3 +94,17 @@ def test_long_histories_spread_over_more_tasks(spark, monkeypatch, job):
     assert sorted((r.id if "id" in r else r.team_id, r["packet" if "packet" in r else "tournament"]) for r in rows) == [
         (k, packet) for k in range(40) for packet in ("830", "9")]
     assert len({r.task for r in rows}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.mark.parametrize("job", [participation.packet_answer_links])
+def test_long_packet_lists_spread_over_more_tasks(spark, monkeypatch, job):
+    """Names and ids are made up for the test."""
+    monkeypatch.setattr("leaguestat.operators.participation.LISTED_AT_ONCE", 9, raising=False)
+    wanted = [str(k) for k in range(100, 140)]
+    folder = write_tables(spark, packet_requests=[(1, dt.datetime(2025, 1, 1), json.dumps([*wanted, "7", "100"]))],
+                          players=[(k, f"P{k}", str(k), None, ",".join(wanted)) for k in range(5)])
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):  # small lists would be sent to every task
+        rows = job(spark, folder).withColumn("task", F.spark_partition_id()).collect()
+    assert {r.request_pos: (r.packet, [p.fio for p in r.players]) for r in rows} == {
+        pos: (packet, [] if packet == "7" else [f"P{k}" for k in range(5)]) for pos, packet in enumerate([*wanted, "7", "100"], 1)}
+    assert len({r.task for r in rows}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
