@@ -96,7 +96,7 @@ def test_long_histories_spread_over_more_tasks(spark, monkeypatch, job):
     assert len({r.task for r in rows}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@pytest.mark.parametrize("job", [participation.packet_answer_links])
+@pytest.mark.parametrize("job", [participation.packet_check, participation.packet_answer_links])
 def test_long_packet_lists_spread_over_more_tasks(spark, monkeypatch, job):
     """Names and ids are made up for the test."""
     monkeypatch.setattr("leaguestat.operators.participation.LISTED_AT_ONCE", 9, raising=False)
