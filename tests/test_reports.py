@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,3 +109,18 @@ def test_long_packet_lists_spread_over_more_tasks(spark, monkeypatch, job):
     assert {r.request_pos: (r.packet, [p.fio for p in r.players]) for r in rows} == {
         pos: (packet, [] if packet == "7" else [f"P{k}" for k in range(5)]) for pos, packet in enumerate([*wanted, "7", "100"], 1)}
     assert len({r.task for r in rows}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.mark.parametrize("job", [participation.packet_check, participation.packet_answer_links])
+def test_answers_about_one_packet_spread_over_tasks(spark, monkeypatch, job):
+    """Names and ids are made up for the test."""
+    monkeypatch.setattr("leaguestat.operators.participation.ANSWERED_AT_ONCE", 20, raising=False)
+    folder = write_tables(spark, packet_requests=[(k, dt.datetime(2025, 1, 1), '["830", "9", "830"]') for k in range(40)],
+                          players=[(k, f"P{k}", str(k), None, "830") for k in range(5)])
+    rows = job(spark, folder).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.request_id, r.request_pos, r.packet, [p.fio for p in r.players]) for r in rows) == [
+        (k, pos, packet, [f"P{n}" for n in range(5)] if packet == "830" else [])
+        for k in range(40) for pos, packet in enumerate(["830", "9", "830"], 1)]
+    per_task = Counter(r.task for r in rows if r.packet == "830")
+    assert len(per_task) > 4 and max(per_task.values()) < 40
+
